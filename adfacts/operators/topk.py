@@ -1,0 +1,46 @@
+"""Top-k per partition key with ties kept, without sorting a whole key on one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+def top_k_with_ties(
+    rows: DataFrame,
+    partition_cols: Sequence[str],
+    value_col: str,
+    k: int,
+    identity_cols: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rows whose rank within their partition is at most `k`, with a `rank` column.
+
+    rank is 1 plus the number of rows of the same partition with a strictly
+    larger value, so ties at the k-th place are all kept.
+
+    Two phases keep any single key from being sorted whole by one task: rows
+    are spread over `buckets` by a hash of `identity_cols`, each bucket keeps
+    its own rank <= k, and the final rank is taken over those candidates only
+    (at most about k * buckets rows per key). This is exact: every row of
+    global rank <= k has bucket rank <= k, and a row of global rank > k has at
+    least k larger candidates.
+    """
+    bucket = F.pmod(F.xxhash64(*identity_cols), F.lit(buckets))
+    desc = F.col(value_col).desc()
+    local = Window.partitionBy(*partition_cols, "_bucket").orderBy(desc)
+    final = Window.partitionBy(*partition_cols).orderBy(desc)
+    candidates = (
+        rows.withColumn("_bucket", bucket)
+        .withColumn("_local_rank", F.rank().over(local))
+        .where(F.col("_local_rank") <= k)
+    )
+    return (
+        candidates.withColumn("rank", F.rank().over(final).cast("int"))
+        .where(F.col("rank") <= k)
+        .drop("_bucket", "_local_rank")
+    )

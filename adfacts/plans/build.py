@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfacts.functions.casts import date_spellings
-from adfacts.operators.conform import conform, conform_linkedin, conform_linkedin_rows, union_platforms
+from adfacts.operators.conform import conform, conform_linkedin, conform_linkedin_rows, role_expr, union_platforms
 from adfacts.operators.silver import for_days, to_silver, with_valid_date
+from adfacts.schemas import INGESTED_AT, RECORD_ID
 from adfacts.sources.bronze import Reports
 from adfacts.sources.platforms import LINKEDIN, PLATFORMS, Platform
 
@@ -73,3 +74,34 @@ def silver_rows(
 ) -> DataFrame:
     """Published rows of the given days, or of every readable day when `days` is None."""
     return to_silver(conformed_reports(reports, days=days, valid_only=True, platforms=platforms), loaded_at)
+
+
+def report_facts(reports: Reports, platforms: Iterable[Platform] = PLATFORMS) -> DataFrame:
+    """Each raw report row once (no creatives), with its landing metadata and cast metrics.
+
+    Columns: plataforma, record_id, raw_date, data, ingested_at, account_id,
+    account_name, campaign_id, ad_id (raw id text), spend, impressions, clicks,
+    conversions (cast under their rules). Exact copies are kept.
+    """
+    frames = []
+    for platform in platforms:
+        raw = reports.report(platform)
+        date_col = platform.column("date")
+        frames.append(
+            raw.select(
+                F.lit(platform.label).alias("plataforma"),
+                F.col(RECORD_ID).alias("record_id"),
+                F.col(date_col).alias("raw_date"),
+                role_expr(raw, platform, "date").alias("data"),
+                F.col(INGESTED_AT).alias("ingested_at"),
+                *[
+                    (F.col(platform.column(r)) if platform.column(r) else F.lit(None).cast("string")).alias(r)
+                    for r in ("account_id", "account_name", "campaign_id", "ad_id")
+                ],
+                role_expr(raw, platform, "spend").alias("spend"),
+                role_expr(raw, platform, "impressions").alias("impressions"),
+                role_expr(raw, platform, "clicks").alias("clicks"),
+                role_expr(raw, platform, "conversions").alias("conversions"),
+            )
+        )
+    return union_platforms(*frames)
