@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from adfacts.functions.casts import WHITESPACE_CHARS
@@ -23,7 +24,7 @@ def normalize_name_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip(WHITESPACE_CHARS).lower()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_batch(names: pd.Series) -> pd.Series:
     return names.map(normalize_name_text, na_action="ignore")
 
