@@ -77,7 +77,8 @@ def ensure_table(spark: SparkSession, table: PublishedTable) -> None:
         f"CREATE TABLE IF NOT EXISTS {_quote(table.name)} ({ddl(SILVER_FIELDS)}) "
         f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table.location}'"
     )
-    spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
+    if path_exists(spark, table.location):
+        spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
 
 
 def require_table(spark: SparkSession, name: str) -> None:
@@ -181,9 +182,18 @@ def replace_all(spark: SparkSession, name: str, staged: DataFrame) -> None:
         spark.sql(f"INSERT OVERWRITE TABLE {_quote(name)} SELECT {cols} FROM {view}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The cluster file system holding `path`, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def remove_stage(spark: SparkSession, path: str) -> None:
     """Delete a stage folder this run created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     fs.delete(hpath, True)
