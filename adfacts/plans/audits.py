@@ -366,3 +366,55 @@ SELECT r.data, l.last_loaded_at, max(r._ingested_at) AS newest_landing,
 FROM r LEFT JOIN l ON r.data = l.data
 GROUP BY 1, 2 HAVING count(*) FILTER (WHERE l.last_loaded_at IS NULL OR r._ingested_at > l.last_loaded_at) > 0"""
 
+
+
+def campaign_name_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw campaign ids whose report rows carry two or more spellings of the campaign name.
+
+    The published table keys campaigns by name only, so each spelling becomes
+    a campaign of its own there; this maps the spellings back to one id.
+    Rows with readable dates, each report row once; names compared exactly.
+    """
+    configure(spark)
+    reports = Reports.read(spark, base)
+    frames = []
+    for platform in (GOOGLE, LINKEDIN, META):
+        raw = reports.report(platform)
+        frames.append(
+            raw.where(role_expr(raw, platform, "date").isNotNull()).select(
+                F.lit(platform.label).alias("plataforma"),
+                F.col(platform.column("campaign_id")).alias("campaign_id"),
+                F.col(platform.column("campaign_name")).alias("campaign_name"),
+            )
+        )
+    rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    # One row per (id, spelling) first, so a hot campaign is reduced before the per-id count.
+    spellings = (
+        rows.where(F.col("campaign_id").isNotNull() & F.col("campaign_name").isNotNull())
+        .groupBy("plataforma", "campaign_id", "campaign_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        spellings.groupBy("plataforma", "campaign_id")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("n").alias("report_rows"),
+            F.max_by("campaign_name", F.struct("n", "campaign_name")).alias("most_used_name"),
+        )
+        .where(F.col("spellings") >= 2)
+    )
+
+
+CAMPAIGN_NAME_SPELLINGS_SQL = f"""
+WITH r AS (
+  SELECT 'Google Ads' AS plataforma, Campaign__Campaign_Id AS campaign_id, Campaign__Campaign_name AS campaign_name
+  FROM googleads_adperformance WHERE ({date_sql('Report__Date')}) IS NOT NULL
+  UNION ALL SELECT 'LinkedIn Ads', Campaign__Campaign_Id, Campaign__Campaign_name
+  FROM linkedinads_ad_analytics_daily WHERE ({date_sql('Report__Date')}) IS NOT NULL
+  UNION ALL SELECT 'Meta Ads', Campaign__Campaign_Id, Campaign__Campaign_name
+  FROM metaads_reports WHERE ({date_sql('Report__Date')}) IS NOT NULL),
+s AS (SELECT plataforma, campaign_id, campaign_name, count(*) AS n FROM r
+      WHERE campaign_id IS NOT NULL AND campaign_name IS NOT NULL GROUP BY 1, 2, 3)
+SELECT plataforma, campaign_id, count(*) AS spellings, sum(n) AS report_rows,
+       arg_max(campaign_name, (n, campaign_name)) AS most_used_name
+FROM s GROUP BY 1, 2 HAVING count(*) >= 2"""
