@@ -66,7 +66,8 @@ def with_match_count(daily: DataFrame, creatives: DataFrame, key_column: str) ->
 
 def orphan_creatives(daily: DataFrame, creatives: DataFrame, key_column: str) -> DataFrame:
     """Creatives no report row joins to, of any date. NULL campaign ids always qualify."""
-    keys = with_campaign_key(daily, key_column).select(CAMPAIGN_KEY).where(F.col(CAMPAIGN_KEY).isNotNull())
+    # Distinct keys first: the partial aggregate collapses a hot campaign inside each task.
+    keys = with_campaign_key(daily, key_column).select(CAMPAIGN_KEY).where(F.col(CAMPAIGN_KEY).isNotNull()).distinct()
     return creatives.join(keys, creatives["campaign_id"] == keys[CAMPAIGN_KEY], "left_anti").select(
         F.col("id").alias("creative_id"), "campaign_id", "intended_status"
     )
@@ -79,8 +80,10 @@ def unmatched_keys(daily: DataFrame, creatives: DataFrame, key_column: str) -> D
     integer, else 'no_creative'. Raw text is compared exactly.
     """
     keyed = with_campaign_key(daily, key_column)
-    campaigns = creatives.select(F.col("campaign_id").alias("_creative_campaign")).where(
-        F.col("_creative_campaign").isNotNull()
+    campaigns = (
+        creatives.select(F.col("campaign_id").alias("_creative_campaign"))
+        .where(F.col("_creative_campaign").isNotNull())
+        .distinct()
     )
     unmatched = keyed.join(campaigns, keyed[CAMPAIGN_KEY] == campaigns["_creative_campaign"], "left_anti")
     reason = (

@@ -20,6 +20,7 @@ Replacement is not atomic across partitions; one writer per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -137,16 +138,35 @@ def _value_columns() -> str:
     return ", ".join(f"`{c}`" for c in STORAGE_COLUMNS if c != PARTITION_COLUMN)
 
 
-def _check_days(staged: DataFrame, days: set[dt.date]) -> None:
-    """Refuse to write staged rows of days outside the replaced set."""
-    stray = staged.where(~F.col(PARTITION_COLUMN).isin(sorted(days)) | F.col(PARTITION_COLUMN).isNull()).limit(1)
-    if stray.count():
-        raise ValueError(f"staged rows fall outside the days being replaced: {sorted(days)}")
+_HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def staged_days(staged: DataFrame) -> set[dt.date | None]:
+    """Days present in a stage, read from its partition folder names.
+
+    This is a file listing on the driver; no job scans the staged rows.
+    """
+    days: set[dt.date | None] = set()
+    for f in staged.inputFiles():
+        m = re.search(rf"/{PARTITION_COLUMN}=([^/]+)/", f)
+        if m:
+            days.add(None if m.group(1) == _HIVE_NULL else dt.date.fromisoformat(m.group(1)))
+    return days
+
+
+def _check_days(present: set[dt.date | None], days: set[dt.date]) -> None:
+    """Refuse to write staged rows of days outside the replaced set.
+
+    A static partition spec would silently relabel such rows as the target day.
+    """
+    stray = present - days
+    if stray:
+        raise ValueError(f"staged rows fall outside the days being replaced: {sorted(stray, key=str)}")
 
 
 def replace_day(spark: SparkSession, name: str, staged: DataFrame, day: dt.date) -> None:
     """Replace exactly partition `day` with the staged rows, also with zero rows."""
-    _check_days(staged, {day})
+    _check_days(staged_days(staged), {day})
     with _view(staged) as view, _overwrite_mode(spark, "static"):
         spark.sql(
             f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}') "
@@ -164,15 +184,19 @@ def replace_days(spark: SparkSession, name: str, staged: DataFrame, days: Iterab
     days = set(days)
     if not days:
         return
-    _check_days(staged, days)
-    present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    present = staged_days(staged)
+    _check_days(present, days)
     if present:
         with _view(staged) as view, _overwrite_mode(spark, "dynamic"):
             cols = ", ".join(f"`{c}`" for c in STORAGE_COLUMNS)
             spark.sql(f"INSERT OVERWRITE TABLE {_quote(name)} SELECT {cols} FROM {view}")
     empty = staged.limit(0)
     for day in sorted(days - present):
-        replace_day(spark, name, empty, day)
+        with _view(empty) as view, _overwrite_mode(spark, "static"):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}') "
+                f"SELECT {_value_columns()} FROM {view}"
+            )
 
 
 def replace_all(spark: SparkSession, name: str, staged: DataFrame) -> None:

@@ -204,3 +204,14 @@ def test_incremental_load_records_the_next_watermark(spark, scratch_dir, loaded)
 
 def test_golden_rows_are_what_the_fixture_says():
     assert len(GOOGLE_ROWS) == 5
+
+
+def test_stage_with_a_stray_day_is_refused(spark, bronze, loaded, scratch_dir):
+    from adfacts.sinks.table import replace_day, stage, staged_days
+
+    rows = silver_rows(Reports.read(spark, bronze), T2, [dt.date(2024, 1, 14), dt.date(2024, 1, 15)])
+    staged = stage(spark, rows, os.path.join(scratch_dir, "stage"))
+    assert staged_days(staged) == {dt.date(2024, 1, 14), dt.date(2024, 1, 15)}
+    with pytest.raises(ValueError, match="outside the days"):
+        replace_day(spark, loaded.name, staged, dt.date(2024, 1, 15))
+    assert _published(read_table(spark, loaded.name)) == _bag(SILVER_ALL)
