@@ -1,8 +1,8 @@
 """Forward-looking views of the published table: a spend forecast and anomaly flags.
 
 Both work on daily aggregates, whose size is bounded by the calendar, and use
-only built-in aggregates and windows (least-squares trend via ``regr_slope`` and
-``regr_intercept``, weekday effects, trailing means and standard deviations).
+only built-in aggregates, joins and windows (a week-over-week trend, weekday
+levels, trailing means and standard deviations).
 """
 
 from __future__ import annotations
@@ -39,10 +39,16 @@ def daily_spend(published: DataFrame) -> DataFrame:
 def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS, history: int = HISTORY_DAYS) -> DataFrame:
     """Daily spend forecast per platform for `horizon` days after its last published day.
 
-    Model: a least-squares linear trend over the published days among the
-    last `history` days (days without rows are left out of the fit), plus the
-    mean residual of each weekday. The band is the forecast plus or minus 1.96 standard deviations
-    of the remaining residuals.
+    Model, over the published days among the last `history` days:
+
+    * trend: the mean week-over-week change divided by seven (days with a
+      published day seven days earlier), which cancels any weekday pattern;
+      a least-squares slope when no such pair exists;
+    * level: the mean of spend minus trend for each weekday, or over all days
+      for a weekday without history.
+
+    The forecast is trend plus the weekday's level; the band is plus or minus
+    1.96 standard deviations of the residuals around it.
     """
     daily = daily_spend(published)
     last = daily.groupBy("plataforma").agg(F.max("data").alias("last_day"))
@@ -52,20 +58,25 @@ def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS, history: i
         .withColumn("x", _day_no("data").cast("double"))
         .withColumn("dow", F.dayofweek("data"))
     )
-    trend = hist.groupBy("plataforma").agg(
-        F.regr_slope("spend", "x").alias("slope"),
-        F.regr_intercept("spend", "x").alias("intercept"),
-        F.count(F.lit(1)).alias("history_days"),
-        F.avg("spend").alias("mean_spend"),
+    week_ago = hist.select("plataforma", (F.col("x") + 7).alias("x"), F.col("spend").alias("spend_week_ago"))
+    seasonal = (
+        hist.join(week_ago, ["plataforma", "x"])
+        .groupBy("plataforma")
+        .agg((F.avg(F.col("spend") - F.col("spend_week_ago")) / 7).alias("seasonal_slope"))
     )
-    # With a single day the slope is undefined: fall back to a flat mean.
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("mean_spend"))
-    resid = hist.join(trend, "plataforma").withColumn("resid", F.col("spend") - fitted)
-    weekday = resid.groupBy("plataforma", "dow").agg(F.avg("resid").alias("dow_effect"))
+    trend = (
+        hist.groupBy("plataforma")
+        .agg(F.regr_slope("spend", "x").alias("ls_slope"), F.count(F.lit(1)).alias("history_days"))
+        .join(seasonal, "plataforma", "left")
+        .select("plataforma", "history_days", F.coalesce("seasonal_slope", "ls_slope", F.lit(0.0)).alias("slope"))
+    )
+    level = hist.join(trend, "plataforma").withColumn("level", F.col("spend") - F.col("slope") * F.col("x"))
+    weekday = level.groupBy("plataforma", "dow").agg(F.avg("level").alias("dow_level"))
+    overall = level.groupBy("plataforma").agg(F.avg("level").alias("mean_level"))
     spread = (
-        resid.join(weekday, ["plataforma", "dow"])
+        level.join(weekday, ["plataforma", "dow"])
         .groupBy("plataforma")
-        .agg(F.coalesce(F.stddev_samp(F.col("resid") - F.col("dow_effect")), F.lit(0.0)).alias("sigma"))
+        .agg(F.coalesce(F.stddev_samp(F.col("level") - F.col("dow_level")), F.lit(0.0)).alias("sigma"))
     )
     future = last.select(
         "plataforma",
@@ -74,8 +85,11 @@ def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS, history: i
     out = (
         future.join(trend, "plataforma")
         .join(weekday, ["plataforma", "dow"], "left")
+        .join(overall, "plataforma")
         .join(spread, "plataforma")
-        .withColumn("spend_forecast", fitted + F.coalesce(F.col("dow_effect"), F.lit(0.0)))
+        .withColumn(
+            "spend_forecast", F.col("slope") * F.col("x") + F.coalesce(F.col("dow_level"), F.col("mean_level"))
+        )
     )
     return out.select(
         "plataforma",
