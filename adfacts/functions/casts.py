@@ -132,10 +132,6 @@ def round_to_long(col: Column) -> Column:
     return F.when(in_range & ~F.isnan(col), F.round(col, 0).try_cast("bigint"))
 
 
-def trim_whitespace(col: Column) -> Column:
-    """Remove spaces, tabs and line breaks at both ends of a text."""
-    return F.btrim(col, F.lit(WHITESPACE_CHARS))
-
 
 def finite(col: Column) -> Column:
     """True for a double that is neither NULL, NaN nor infinite."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfacts.functions.casts import safe_date, safe_double, safe_long, safe_string
-from adfacts.schemas import CONFORMED_COLUMNS, CONFORMED_FIELDS
+from adfacts.schemas import CONFORMED_FIELDS
 from adfacts.sources.platforms import GOOGLE, LINKEDIN, META, MICROSOFT, ROLES, Platform
 from adfacts.operators.creatives import join_creatives
 
@@ -86,7 +86,3 @@ def conform_linkedin_rows(daily: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 def union_platforms(*frames: DataFrame) -> DataFrame:
     """Bag union of conformed relations, matched by column name; keeps duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def conformed_columns() -> list[str]:
-    return list(CONFORMED_COLUMNS)

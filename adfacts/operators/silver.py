@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfacts.functions.casts import round_to_long
-from adfacts.schemas import SILVER_COLUMNS
 
 
 def as_utc(ts: dt.datetime) -> dt.datetime:
@@ -60,7 +59,3 @@ def to_silver(conformed: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         round_to_long(F.col("conversoes")).alias("conversoes"),
         stamp.alias("data_atualizacao"),
     )
-
-
-def silver_columns() -> list[str]:
-    return list(SILVER_COLUMNS)

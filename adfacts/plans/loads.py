@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from adfacts.functions.casts import WHITESPACE_CHARS
 from adfacts.operators.conform import role_expr, union_platforms
 from adfacts.operators.silver import timestamp_literal
-from adfacts.plans.build import conformed_reports, silver_rows
+from adfacts.plans.build import silver_rows
 from adfacts.schemas import INGESTED_AT, SILVER_COLUMNS
 from adfacts.session import configure, fresh_path
 from adfacts.sinks.table import (
@@ -41,7 +41,7 @@ from adfacts.sinks.table import (
     stage,
 )
 from adfacts.sources.bronze import Reports
-from adfacts.sources.platforms import PLATFORMS, Platform
+from adfacts.sources.platforms import Platform
 
 FULL = "full"
 REPROCESS = "reprocess"
@@ -354,8 +354,3 @@ def replay_requests(spark: SparkSession, reports: Reports, table: str, requests:
     rows = rows.withColumn("data_atualizacao", stamp).select(*SILVER_COLUMNS)
     _write_days(spark, table, rows, days)
     return LoadResult(FULL if full_at is not None else REPROCESS, tuple(days) if days else None, full_at)
-
-
-def conformed_with_dates(reports: Reports) -> DataFrame:
-    """Conformed rows of readable days (fan-out and copies included)."""
-    return conformed_reports(reports, valid_only=True)

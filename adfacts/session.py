@@ -9,7 +9,6 @@ session must name one.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 
@@ -66,8 +65,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared root (for one run's stage)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-def input_tag(*values: str) -> str:
-    """Short stable name for a set of inputs, to keep their state apart."""
-    return hashlib.sha1("\x00".join(values).encode()).hexdigest()[:12]

@@ -27,7 +27,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adfacts.schemas import PARTITION_COLUMN, SILVER_COLUMNS, SILVER_FIELDS, SILVER_SCHEMA, ddl
 

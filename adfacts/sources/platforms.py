@@ -8,7 +8,7 @@ means adding a spec, not code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -49,17 +49,10 @@ class Platform:
     columns: dict[str, str | None]
     # Roles whose raw ids, with the date, identify one report row across versions.
     natural_key: tuple[str, ...] = ()
-    extra_columns: tuple[str, ...] = field(default=(RECORD_ID, INGESTED_AT))
 
     def column(self, role: str) -> str | None:
         return self.columns.get(role)
 
-    @property
-    def raw_columns(self) -> list[str]:
-        """Declared raw columns of the report table, in table order."""
-        cols = [c for c in self.columns.values() if c is not None]
-        return [RECORD_ID] + cols + [INGESTED_AT]
-
     def bronze_schema(self) -> T.StructType:
         fields = [T.StructField(RECORD_ID, T.StringType(), True)]
         fields += [T.StructField(c, T.StringType(), True) for c in self.columns.values() if c is not None]
@@ -70,7 +63,7 @@ class Platform:
         """The spec of the report joined to creatives: ad roles come from the creative."""
         cols = dict(self.columns)
         cols.update(CREATIVE_ROLE_COLUMNS)
-        return Platform(self.key, self.label, self.table, cols, self.natural_key, self.extra_columns)
+        return Platform(self.key, self.label, self.table, cols, self.natural_key)
 
 
 def _spec(**kw: str | None) -> dict[str, str | None]:
@@ -158,10 +151,3 @@ PLATFORM_LABELS = tuple(p.label for p in PLATFORMS)
 CREATIVES_TABLE = "linkedinads_creatives"
 PUBLISHED_TABLE = "ad_facts_current"
 LOAD_REQUESTS_TABLE = "load_requests"
-
-
-def by_label(label: str) -> Platform:
-    for p in PLATFORMS:
-        if p.label == label:
-            return p
-    raise KeyError(f"unknown platform {label!r}")
