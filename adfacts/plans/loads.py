@@ -40,7 +40,7 @@ from adfacts.sinks.table import (
     require_table,
     stage,
 )
-from adfacts.sources.bronze import Reports
+from adfacts.sources.bronze import Reports, read_load_requests
 from adfacts.sources.platforms import Platform
 
 FULL = "full"
@@ -354,3 +354,55 @@ def replay_requests(spark: SparkSession, reports: Reports, table: str, requests:
     rows = rows.withColumn("data_atualizacao", stamp).select(*SILVER_COLUMNS)
     _write_days(spark, table, rows, days)
     return LoadResult(FULL if full_at is not None else REPROCESS, tuple(days) if days else None, full_at)
+
+
+# ---------------------------------------------------------------- request modes as a table
+
+
+def resolve_requests(requests: DataFrame) -> DataFrame:
+    """Mode, day and validity of every run request, as `resolve_mode` decides them.
+
+    The same rules as built-in expressions, so a whole request log resolves in
+    one pass: full when the trimmed full-load setting is TRUE in any case;
+    otherwise reprocess when the trimmed reprocess date is not blank (valid
+    only for an exact YYYY-MM-DD naming a real day); otherwise daily for the
+    day before the run date.
+    """
+    full = F.upper(F.btrim(F.col("full_load"), F.lit(WHITESPACE_CHARS))) == F.lit("TRUE")
+    text = F.btrim(F.coalesce(F.col("reprocess_date"), F.lit("")), F.lit(WHITESPACE_CHARS))
+    iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~text.startswith("0000")
+    day = F.when(iso, text.try_cast("date"))
+    is_full = F.coalesce(full, F.lit(False))
+    mode = F.when(is_full, F.lit(FULL)).when(text != "", F.lit(REPROCESS)).otherwise(F.lit(DAILY))
+    target = (
+        F.when(is_full, F.lit(None).cast("date"))
+        .when(text != "", day)
+        .otherwise(F.date_sub(F.col("run_date"), 1))
+    )
+    valid = F.when(is_full | (text == ""), F.lit(True)).otherwise(day.isNotNull())
+    return requests.select("request_id", mode.alias("mode"), target.alias("target_day"), valid.alias("valid"))
+
+
+def resolve_load_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Which load each recorded run request asks for, and whether it is valid."""
+    configure(spark)
+    return resolve_requests(read_load_requests(spark, base))
+
+
+_WS_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+_TRIMMED_SQL = f"trim(coalesce(reprocess_date, ''), {_WS_SQL})"
+RESOLVE_LOAD_MODE_SQL = f"""
+SELECT request_id,
+       CASE WHEN coalesce(upper(trim(full_load, {_WS_SQL})) = 'TRUE', false) THEN 'full'
+            WHEN {_TRIMMED_SQL} <> '' THEN 'reprocess' ELSE 'daily' END AS mode,
+       CASE WHEN coalesce(upper(trim(full_load, {_WS_SQL})) = 'TRUE', false) THEN CAST(NULL AS DATE)
+            WHEN {_TRIMMED_SQL} <> '' THEN
+              CASE WHEN regexp_full_match({_TRIMMED_SQL}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                        AND NOT starts_with({_TRIMMED_SQL}, '0000')
+                   THEN try_cast({_TRIMMED_SQL} AS DATE) END
+            ELSE CAST(run_date - INTERVAL 1 DAY AS DATE) END AS target_day,
+       CASE WHEN coalesce(upper(trim(full_load, {_WS_SQL})) = 'TRUE', false) OR {_TRIMMED_SQL} = '' THEN true
+            ELSE (CASE WHEN regexp_full_match({_TRIMMED_SQL}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                            AND NOT starts_with({_TRIMMED_SQL}, '0000')
+                       THEN try_cast({_TRIMMED_SQL} AS DATE) END) IS NOT NULL END AS valid
+FROM load_requests"""

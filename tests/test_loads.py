@@ -215,3 +215,37 @@ def test_stage_with_a_stray_day_is_refused(spark, bronze, loaded, scratch_dir):
     with pytest.raises(ValueError, match="outside the days"):
         replace_day(spark, loaded.name, staged, dt.date(2024, 1, 15))
     assert _published(read_table(spark, loaded.name)) == _bag(SILVER_ALL)
+
+
+def _python_resolution(r):
+    try:
+        plan = loads.resolve_mode(r["full_load"], r["reprocess_date"], r["run_date"])
+        return (r["request_id"], plan.mode, plan.day, True)
+    except InvalidRequest:
+        return (r["request_id"], loads.REPROCESS, None, False)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_request_table_resolution_matches_the_runner(spark, request, folder):
+    from adfacts.sources.bronze import read_load_requests
+
+    requests = read_load_requests(spark, request.getfixturevalue(folder))
+    got = {tuple(r) for r in loads.resolve_requests(requests).collect()}
+    assert got == {_python_resolution(r) for r in requests.collect()}
+
+
+def test_request_resolution_on_odd_settings(spark):
+    run = dt.date(2024, 3, 1)
+    cases = [
+        (1, "TRUE", "junk"), (2, " true ", None), (3, "True\n", ""), (4, "1", None), (5, "yes", "2024-01-05"),
+        (6, "tru", " 2024-02-29 "), (7, None, "2024-1-5"), (8, "", "20240115"), (9, None, "2024-W03-1"),
+        (10, None, "2024-02-30"), (11, None, "0000-01-01"), (12, None, "\t"), (13, "FALSE", "15/01/2024"),
+    ]
+    df = spark.createDataFrame(
+        [(i, dt.datetime(2024, 3, 1, 6, tzinfo=UTC), run, f, r) for i, f, r in cases],
+        "request_id bigint, requested_at timestamp, run_date date, full_load string, reprocess_date string",
+    )
+    got = {tuple(r) for r in loads.resolve_requests(df).collect()}
+    assert got == {_python_resolution(r) for r in df.collect()}
+    assert (12, loads.DAILY, dt.date(2024, 2, 29), True) in got
+    assert (6, loads.REPROCESS, dt.date(2024, 2, 29), True) in got
