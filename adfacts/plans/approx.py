@@ -51,11 +51,12 @@ def approx_spend_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_heavy_campaigns(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Campaigns holding at least `share` of their platform's report rows (readable dates only)."""
     facts = report_facts(_reports(spark, base)).where(F.col("data").isNotNull())
-    per_platform = facts.groupBy("plataforma").agg(F.count(F.lit(1)).alias("n"))
-    per_campaign = (
-        facts.where(F.col("campaign_id").isNotNull())
-        .groupBy("plataforma", "campaign_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("estimated_rows"))
+    # One partially aggregated count per (platform, campaign), NULL campaign included;
+    # the platform totals are summed from it, so the reports are scanned once.
+    counts = facts.groupBy("plataforma", "campaign_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_platform = counts.groupBy("plataforma").agg(F.sum("rows").alias("n"))
+    per_campaign = counts.where(F.col("campaign_id").isNotNull()).select(
+        "plataforma", "campaign_id", F.col("rows").cast("double").alias("estimated_rows")
     )
     # per_platform has one row per platform (four at most).
     joined = per_campaign.join(F.broadcast(per_platform), "plataforma")

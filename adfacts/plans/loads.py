@@ -273,7 +273,9 @@ def stale_days(reports: Reports, published: DataFrame) -> DataFrame:
     """
     landed = landings(reports).where(F.col("data").isNotNull())
     loaded = published.groupBy("data").agg(F.max("data_atualizacao").alias("last_loaded_at"))
-    joined = landed.join(loaded, "data", "left")
+    # One row per published calendar day: small by construction, so the landings
+    # are joined in place instead of being shuffled by day.
+    joined = landed.join(F.broadcast(loaded), "data", "left")
     after = F.col("last_loaded_at").isNull() | (F.col(INGESTED_AT) > F.col("last_loaded_at"))
     return (
         joined.groupBy("data", "last_loaded_at")
