@@ -29,9 +29,18 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
 
 
-def read_report(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
-    """One platform's raw report, every declared column as text."""
-    return spark.read.schema(platform.bronze_schema()).parquet(table_path(base, platform.table))
+def read_report(spark: SparkSession, base: str, platform: Platform, typed: bool = False) -> DataFrame:
+    """One platform's raw report.
+
+    By default every declared column is read as text with the declared schema,
+    which needs no footer inference. With `typed`, the stored types are kept
+    (dates, counts and amounts already typed) and the declared columns are
+    selected by name; the casts then pick their rule from each column's type.
+    """
+    path = table_path(base, platform.table)
+    if typed:
+        return spark.read.parquet(path).select(*platform.bronze_schema().names)
+    return spark.read.schema(platform.bronze_schema()).parquet(path)
 
 
 def read_creatives(spark: SparkSession, base: str) -> DataFrame:
@@ -58,12 +67,12 @@ class Reports:
     creatives: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, base: str) -> "Reports":
+    def read(cls, spark: SparkSession, base: str, typed: bool = False) -> "Reports":
         return cls(
-            google=read_report(spark, base, GOOGLE),
-            linkedin=read_report(spark, base, LINKEDIN),
-            meta=read_report(spark, base, META),
-            microsoft=read_report(spark, base, MICROSOFT),
+            google=read_report(spark, base, GOOGLE, typed),
+            linkedin=read_report(spark, base, LINKEDIN, typed),
+            meta=read_report(spark, base, META, typed),
+            microsoft=read_report(spark, base, MICROSOFT, typed),
             creatives=read_creatives(spark, base),
         )
 

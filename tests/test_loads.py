@@ -17,6 +17,7 @@ from adfacts.sinks.table import PublishedTable, TargetTableMissing, ensure_table
 from adfacts.sources.bronze import Reports
 from adfacts.sources.platforms import META
 
+from compare import bag
 from golden import GOOGLE_ROWS, SILVER_ALL, SILVER_JAN15, write_reports
 
 UTC = dt.timezone.utc
@@ -249,3 +250,24 @@ def test_request_resolution_on_odd_settings(spark):
     assert got == {_python_resolution(r) for r in df.collect()}
     assert (12, loads.DAILY, dt.date(2024, 2, 29), True) in got
     assert (6, loads.REPROCESS, dt.date(2024, 2, 29), True) in got
+
+
+def test_typed_reports_on_disk_give_the_same_rows(spark, bronze, scratch_dir):
+    """Reports stored with typed columns read back and publish exactly like the text ones."""
+    from adfacts.functions.casts import safe_date, safe_double, safe_long
+    from adfacts.sources.platforms import PLATFORMS
+
+    typed_base = os.path.join(scratch_dir, "typed")
+    rules = {"date": safe_date, "spend": safe_double, "conversions": safe_double, "impressions": safe_long, "clicks": safe_long}
+    text = Reports.read(spark, bronze)
+    for p in PLATFORMS:
+        raw = text.report(p)
+        cols = []
+        for name in raw.columns:
+            role = next((r for r, c in p.columns.items() if c == name), None)
+            cols.append((rules[role](F.col(name)) if role in rules else F.col(name)).alias(name))
+        raw.select(*cols).write.parquet(os.path.join(typed_base, f"{p.table}.parquet"))
+    text.creatives.write.parquet(os.path.join(typed_base, "linkedinads_creatives.parquet"))
+    typed = Reports.read(spark, typed_base, typed=True)
+    assert dict(typed.google.dtypes)["Report__Date"] == "date"
+    assert bag(silver_rows(typed, T1).collect()) == bag(silver_rows(text, T1).collect())
