@@ -418,3 +418,54 @@ s AS (SELECT plataforma, campaign_id, campaign_name, count(*) AS n FROM r
 SELECT plataforma, campaign_id, count(*) AS spellings, sum(n) AS report_rows,
        arg_max(campaign_name, (n, campaign_name)) AS most_used_name
 FROM s GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def linkedin_creative_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """LinkedIn delivery per day and creative, with each report row split evenly over its creatives.
+
+    The published table repeats a campaign's metrics on every creative, so its
+    LinkedIn totals are inflated. Here a report row with N matching creatives
+    gives each of them 1/N of its spend, impressions, clicks and conversions,
+    and a row without a match stays whole under a NULL creative; per day the
+    allocated sums equal the report's own sums. Readable dates only.
+    """
+    reports = _reports(spark, base)
+    key = LINKEDIN.column("campaign_id")
+    daily = reports.linkedin
+    counted = with_match_count(daily, reports.creatives, key)
+    side = reports.creatives.select(
+        F.col("campaign_id").alias("_creative_campaign"), F.col("id").alias("creative_id"), F.col("name").alias("creative_name")
+    )
+    joined = counted.join(side, counted["campaign_key"] == side["_creative_campaign"], "left")
+    share = F.lit(1.0) / F.greatest(F.col("matches"), F.lit(1))
+    rows = joined.select(
+        role_expr(daily, LINKEDIN, "date").alias("data"),
+        "creative_id",
+        "creative_name",
+        (role_expr(daily, LINKEDIN, "spend") * share).alias("spend"),
+        (role_expr(daily, LINKEDIN, "impressions") * share).alias("impressions"),
+        (role_expr(daily, LINKEDIN, "clicks") * share).alias("clicks"),
+        (role_expr(daily, LINKEDIN, "conversions") * share).alias("conversions"),
+    ).where(F.col("data").isNotNull())
+    return rows.groupBy("data", "creative_id", "creative_name").agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.sum("spend").alias("spend"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("conversions"),
+    )
+
+
+LINKEDIN_CREATIVE_ALLOCATION_SQL = f"""
+WITH counts AS (SELECT campaign_id, count(*) AS n FROM linkedinads_creatives WHERE campaign_id IS NOT NULL GROUP BY 1),
+rows AS (
+  SELECT {date_sql('r.Report__Date')} AS data, cr.id AS creative_id, cr.name AS creative_name,
+         1.0 / greatest(coalesce(c.n, 0), 1) AS share,
+         {double_sql('r.Cost__Amount_spend')} AS spend, {long_sql('r.Performance__Impressions')} AS impressions,
+         {long_sql('r.Performance__Clicks')} AS clicks, {double_sql('r.Performance__Conversions')} AS conversions
+  FROM linkedinads_ad_analytics_daily r
+  LEFT JOIN counts c ON {long_sql('r.Campaign__Campaign_Id')} = c.campaign_id
+  LEFT JOIN linkedinads_creatives cr ON {long_sql('r.Campaign__Campaign_Id')} = cr.campaign_id)
+SELECT data, creative_id, creative_name, count(*) AS report_rows, sum(spend * share) AS spend,
+       sum(impressions * share) AS impressions, sum(clicks * share) AS clicks, sum(conversions * share) AS conversions
+FROM rows WHERE data IS NOT NULL GROUP BY 1, 2, 3"""

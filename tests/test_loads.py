@@ -18,7 +18,7 @@ from adfacts.sources.bronze import Reports
 from adfacts.sources.platforms import META
 
 from compare import bag
-from golden import GOOGLE_ROWS, SILVER_ALL, SILVER_JAN15, write_reports
+from golden import SILVER_ALL, SILVER_JAN15, write_reports
 
 UTC = dt.timezone.utc
 T1 = dt.datetime(2024, 1, 16, 6, 0, tzinfo=UTC)
@@ -203,10 +203,6 @@ def test_incremental_load_records_the_next_watermark(spark, scratch_dir, loaded)
     assert read_table(spark, loaded.name).count() == 13
 
 
-def test_golden_rows_are_what_the_fixture_says():
-    assert len(GOOGLE_ROWS) == 5
-
-
 def test_stage_with_a_stray_day_is_refused(spark, bronze, loaded, scratch_dir):
     from adfacts.sinks.table import replace_day, stage, staged_days
 

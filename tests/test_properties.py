@@ -46,3 +46,22 @@ def test_join_gives_one_row_per_match_or_one(spark, odd):
     assert set(per_record) == set(copies)
     for rid, n in per_record.items():
         assert n == copies[rid] * max(1, matches.get(keys[rid], 0)), rid
+
+
+def test_creative_allocation_adds_back_to_the_report(spark, odd):
+    import math
+
+    from adfacts.functions.casts import finite
+    from adfacts.operators.conform import role_expr
+    from adfacts.plans.audits import linkedin_creative_allocation
+
+    alloc = linkedin_creative_allocation(spark, odd)
+    got = dict(alloc.where(finite(F.col("spend"))).groupBy("data").agg(F.sum("spend")).collect())
+    raw = Reports.read(spark, odd).linkedin
+    report = raw.select(role_expr(raw, LINKEDIN, "date").alias("data"), role_expr(raw, LINKEDIN, "spend").alias("s"))
+    bad_days = {r[0] for r in alloc.where(~finite(F.col("spend")) & F.col("spend").isNotNull()).select("data").collect()}
+    want = dict(report.where(F.col("data").isNotNull() & finite(F.col("s"))).groupBy("data").agg(F.sum("s")).collect())
+    for day, total in want.items():
+        if day in bad_days:
+            continue
+        assert math.isclose(got[day], total, rel_tol=1e-9, abs_tol=1e-6), day
