@@ -42,19 +42,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If unset on a local session, a fresh temporary folder is created and
-    recorded in the session; a cluster session without it is an error.
+    If unset on a local session, a fresh temporary folder becomes the
+    session's checkpoint folder (``SparkContext.setCheckpointDir``, which then
+    answers later calls); a cluster session without it is an error.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_SETTING} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="adfacts-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adfacts-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
