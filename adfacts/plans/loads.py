@@ -31,6 +31,7 @@ from adfacts.schemas import INGESTED_AT, SILVER_COLUMNS
 from adfacts.session import configure, fresh_path
 from adfacts.sinks.table import (
     PublishedTable,
+    path_exists,
     ensure_table,
     read_table,
     remove_stage,
@@ -253,6 +254,23 @@ def incremental_load(
     return result, next_mark
 
 
+def incremental_load_from_state(
+    spark: SparkSession,
+    reports: Reports,
+    table: str,
+    state_path: str,
+    first_watermark: dt.datetime,
+    loaded_at: dt.datetime | None = None,
+) -> tuple[LoadResult, dt.datetime]:
+    """Incremental load that starts from the last recorded watermark (or `first_watermark`)."""
+    mark = read_watermark(spark, state_path) if path_exists(spark, state_path) else None
+    if mark is None:
+        mark = first_watermark
+    elif mark.tzinfo is None:
+        mark = mark.replace(tzinfo=dt.timezone.utc)
+    return incremental_load(spark, reports, table, mark, loaded_at, state_path)
+
+
 def record_watermark(spark: SparkSession, state_path: str, previous: dt.datetime, current: dt.datetime) -> None:
     """Append one (previous, current) watermark record; the latest current one wins on read."""
     spark.createDataFrame(

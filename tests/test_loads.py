@@ -267,3 +267,18 @@ def test_typed_reports_on_disk_give_the_same_rows(spark, bronze, scratch_dir):
     typed = Reports.read(spark, typed_base, typed=True)
     assert dict(typed.google.dtypes)["Report__Date"] == "date"
     assert bag(silver_rows(typed, T1).collect()) == bag(silver_rows(text, T1).collect())
+
+
+def test_incremental_loads_chain_through_the_recorded_watermark(spark, scratch_dir, loaded):
+    late = ("g8", "2024-01-12", "1", "Verão", "A", "1.00", "1", "1", "1")
+    bronze = write_reports(
+        spark, os.path.join(scratch_dir, "bronze-chain"), extra={"google": [(late, dt.datetime(2024, 2, 1, tzinfo=UTC))]}
+    )
+    state = os.path.join(scratch_dir, "marks")
+    reports = Reports.read(spark, bronze)
+    first, mark = loads.incremental_load_from_state(spark, reports, loaded.name, state, dt.datetime(2024, 1, 20, tzinfo=UTC), T2)
+    assert first.days == (dt.date(2024, 1, 12),)
+    # Nothing landed after the recorded watermark, so the next run touches no day.
+    second, mark2 = loads.incremental_load_from_state(spark, reports, loaded.name, state, dt.datetime(2024, 1, 20, tzinfo=UTC), T2)
+    assert second.days == ()
+    assert mark2.replace(tzinfo=None) == mark.replace(tzinfo=None)
