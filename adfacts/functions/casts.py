@@ -1,8 +1,9 @@
 """Tolerant casts: a value that does not read under its rule becomes NULL.
 
-Every function takes the source column and its Spark type, chosen while the
-plan is built, and returns a built-in expression, so all work stays inside
-whole-stage code generation and no Python runs per row.
+Every function takes the source column (a Column, or a column name) and its
+Spark type, chosen while the plan is built, and returns a built-in expression,
+so all work stays inside whole-stage code generation and no Python runs per
+row. Given a column name, a text rule is built as one SQL expression.
 
 Text rules (white space means spaces, tabs and line breaks):
 
@@ -51,13 +52,49 @@ def _is_text(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 
-def safe_date(col: Column, dtype: T.DataType = T.StringType()) -> Column:
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal for `text` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The text rules as Spark SQL, for callers that pass a column name: one parsed
+# expression instead of many small expression objects built one by one.
+_DATE_SQL = (
+    "CASE WHEN {c} RLIKE " + _sql_literal(DATE_PATTERN) + " AND NOT startswith({c}, '0000') "
+    "THEN try_cast({c} AS DATE) END"
+)
+_LONG_SQL = "try_cast(regexp_extract({c}, " + _sql_literal(INTEGER_PATTERN) + ", 1) AS BIGINT)"
+_SPECIAL_NAME_SQL = "lower(regexp_extract({c}, " + _sql_literal(SPECIAL_PATTERN) + ", 2))"
+_DOUBLE_SQL = (
+    "coalesce(try_cast(regexp_extract({c}, " + _sql_literal(DECIMAL_PATTERN) + ", 1) AS DOUBLE), "
+    "CASE WHEN " + _SPECIAL_NAME_SQL + " = 'nan' THEN double('NaN') "
+    "WHEN " + _SPECIAL_NAME_SQL + " != '' THEN CASE WHEN regexp_extract({c}, " + _sql_literal(SPECIAL_PATTERN)
+    + ", 1) = '-' THEN double('-Infinity') ELSE double('Infinity') END END)"
+)
+
+
+def _text_rule(template: str, name: str) -> Column:
+    return F.expr(template.replace("{c}", _sql_name(name)))
+
+
+def _as_column(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def safe_date(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
     """Report day as a date, or NULL.
 
     Text must pass the strict ISO rule. A date column passes through and a
     timestamp gives its day in the session time zone (UTC for every job here).
     Other types are an error, as an impossible cast should be.
     """
+    if _is_text(dtype) and isinstance(col, str):
+        return _text_rule(_DATE_SQL, col)
+    col = _as_column(col)
     if _is_text(dtype):
         return F.when(col.rlike(DATE_PATTERN) & ~col.startswith("0000"), col.try_cast("date"))
     if isinstance(dtype, T.DateType):
@@ -67,13 +104,16 @@ def safe_date(col: Column, dtype: T.DataType = T.StringType()) -> Column:
     raise TypeError(f"cannot read a date from a {dtype.simpleString()} column")
 
 
-def safe_long(col: Column, dtype: T.DataType = T.StringType()) -> Column:
+def safe_long(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
     """Count or join key as a 64-bit integer, or NULL.
 
     Text must be a plain signed integer; ``'12.0'``, ``'1e3'`` and ``'0x1F'``
     give NULL and nothing is rounded. Fractional columns round halves away from
     zero, as ``round_to_long`` does.
     """
+    if _is_text(dtype) and isinstance(col, str):
+        return _text_rule(_LONG_SQL, col)
+    col = _as_column(col)
     if _is_text(dtype):
         return F.regexp_extract(col, INTEGER_PATTERN, 1).try_cast("bigint")
     if isinstance(dtype, _INTEGRAL):
@@ -83,13 +123,16 @@ def safe_long(col: Column, dtype: T.DataType = T.StringType()) -> Column:
     raise TypeError(f"cannot read an integer from a {dtype.simpleString()} column")
 
 
-def safe_double(col: Column, dtype: T.DataType = T.StringType()) -> Column:
+def safe_double(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
     """Spend or conversions as a double, or NULL.
 
     Plain decimals and exponents read as the nearest double; ``inf``,
     ``infinity`` and ``nan`` (any case, optional sign) give the special values.
     ``'1,50'``, ``'1.5d'``, ``'1_0.5'`` and ``'0x1F'`` give NULL.
     """
+    if _is_text(dtype) and isinstance(col, str):
+        return _text_rule(_DOUBLE_SQL, col)
+    col = _as_column(col)
     if _is_text(dtype):
         number = F.regexp_extract(col, DECIMAL_PATTERN, 1).try_cast("double")
         name = F.lower(F.regexp_extract(col, SPECIAL_PATTERN, 2))
@@ -106,11 +149,12 @@ def safe_double(col: Column, dtype: T.DataType = T.StringType()) -> Column:
     raise TypeError(f"cannot read a double from a {dtype.simpleString()} column")
 
 
-def safe_string(col: Column, dtype: T.DataType = T.StringType()) -> Column:
+def safe_string(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
     """Id as text. Text is copied unchanged; numbers print as decimal digits.
 
     A whole-valued fractional id prints without an exponent or ``.0``.
     """
+    col = _as_column(col)
     if _is_text(dtype):
         return col
     if isinstance(dtype, _INTEGRAL):

@@ -37,7 +37,7 @@ def role_expr(df: DataFrame, platform: Platform, role: str) -> Column:
             return F.lit(None).cast(_TYPES[out])
         if rule == "as_is":
             return F.col(src)
-        return _RULES[rule](F.col(src), df.schema[src].dataType)
+        return _RULES[rule](src, df.schema[src].dataType)
     raise KeyError(role)
 
 

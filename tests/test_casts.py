@@ -99,9 +99,14 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def _apply(spark, values, dtype, fn):
+def _apply(spark, values, dtype, fn, by_name=False):
+    """Apply a rule to `values`; `by_name` passes the column name (the SQL-text form) instead of a Column."""
     df = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("x", dtype)]))
-    return [r[0] for r in df.select(fn(F.col("x"), dtype) if fn is not round_to_long else fn(F.col("x"))).collect()]
+    if fn is round_to_long:
+        expr = fn(F.col("x"))
+    else:
+        expr = fn("x" if by_name else F.col("x"), dtype)
+    return [r[0] for r in df.select(expr).collect()]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -122,8 +127,9 @@ def ansi(spark, request):
     ],
     ids=["date", "integer", "double", "rounding"],
 )
-def test_rule_table(spark, ansi, cases, fn, dtype):
-    got = _apply(spark, [c[0] for c in cases], dtype, fn)
+@pytest.mark.parametrize("by_name", [False, True], ids=["column", "name"])
+def test_rule_table(spark, ansi, cases, fn, dtype, by_name):
+    got = _apply(spark, [c[0] for c in cases], dtype, fn, by_name)
     for (raw, want), value in zip(cases, got):
         assert _same(value, want), (raw, value, want)
 
@@ -190,16 +196,18 @@ _numeric_text = st.text(alphabet=" \t\n+-.0123456789eEinfatyINFATY,_xd", max_siz
 @given(st.lists(_numeric_text, min_size=1, max_size=40))
 def test_integer_rule_matches_statement(spark, texts):
     got = _apply(spark, texts, T.StringType(), safe_long)
-    for text, value in zip(texts, got):
-        assert value == python_long(text), repr(text)
+    by_name = _apply(spark, texts, T.StringType(), safe_long, by_name=True)
+    for text, value, named in zip(texts, got, by_name):
+        assert value == named == python_long(text), repr(text)
 
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(_numeric_text, min_size=1, max_size=40))
 def test_double_rule_matches_statement(spark, texts):
     got = _apply(spark, texts, T.StringType(), safe_double)
-    for text, value in zip(texts, got):
-        assert _same(value, python_double(text)), repr(text)
+    by_name = _apply(spark, texts, T.StringType(), safe_double, by_name=True)
+    for text, value, named in zip(texts, got, by_name):
+        assert _same(value, python_double(text)) and _same(named, value), repr(text)
 
 
 @settings(max_examples=25, deadline=None)
@@ -208,6 +216,7 @@ def test_every_spelling_reads_back_as_its_day(spark, days):
     texts = [s for d in days for s in date_spellings(d)]
     want = [d for d in days for _ in date_spellings(d)]
     assert _apply(spark, texts, T.StringType(), safe_date) == want
+    assert _apply(spark, texts, T.StringType(), safe_date, by_name=True) == want
 
 
 def test_name_normalization_laws():
