@@ -77,6 +77,33 @@ _DOUBLE_SQL = (
 )
 
 
+_TEXT_RULES_SQL = {"date": _DATE_SQL, "long": _LONG_SQL, "double": _DOUBLE_SQL}
+_ROUND_SQL = (
+    "CASE WHEN {c} >= -9.223372036854775808E18 AND {c} < 9.223372036854775808E18 AND NOT isnan({c}) "
+    "THEN try_cast(round({c}, 0) AS BIGINT) END"
+)
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return _sql_name(name)
+
+
+def sql_literal(text: str) -> str:
+    """A string quoted as a Spark SQL literal."""
+    return _sql_literal(text)
+
+
+def text_rule_sql(rule: str, name: str) -> str:
+    """Spark SQL text of a text rule ("date", "long" or "double") applied to column `name`."""
+    return _TEXT_RULES_SQL[rule].replace("{c}", _sql_name(name))
+
+
+def round_to_long_sql(name: str) -> str:
+    """Spark SQL text of `round_to_long` applied to column `name`."""
+    return _ROUND_SQL.replace("{c}", _sql_name(name))
+
+
 def _text_rule(template: str, name: str) -> Column:
     return F.expr(template.replace("{c}", _sql_name(name)))
 
@@ -165,13 +192,15 @@ def safe_string(col: Column | str, dtype: T.DataType = T.StringType()) -> Column
     return col.cast("string")
 
 
-def round_to_long(col: Column) -> Column:
+def round_to_long(col: Column | str) -> Column:
     """Round a double to the nearest integer, halves away from zero.
 
     NULL for NULL, NaN, infinities and values outside the signed 64-bit range.
     Spark's ``round`` on a double rounds half up on the exact decimal value,
     which is halves away from zero.
     """
+    if isinstance(col, str):
+        return F.expr(round_to_long_sql(col))
     in_range = (col >= F.lit(LONG_LOWER_INCLUSIVE)) & (col < F.lit(LONG_UPPER_EXCLUSIVE))
     return F.when(in_range & ~F.isnan(col), F.round(col, 0).try_cast("bigint"))
 

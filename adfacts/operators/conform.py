@@ -12,8 +12,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from adfacts.functions.casts import safe_date, safe_double, safe_long, safe_string
+from pyspark.sql import types as T
+
+from adfacts.functions.casts import (
+    safe_date,
+    safe_double,
+    safe_long,
+    safe_string,
+    sql_literal,
+    sql_name,
+    text_rule_sql,
+)
 from adfacts.schemas import CONFORMED_FIELDS
 from adfacts.sources.platforms import GOOGLE, LINKEDIN, META, MICROSOFT, ROLES, Platform
 from adfacts.operators.creatives import join_creatives
@@ -41,11 +50,37 @@ def role_expr(df: DataFrame, platform: Platform, role: str) -> Column:
     raise KeyError(role)
 
 
+def role_sql(df: DataFrame, platform: Platform, role: str) -> str | None:
+    """Spark SQL text of `role_expr`, or None when a source column is not text."""
+    for r, rule, out in ROLES:
+        if r != role:
+            continue
+        src = platform.column(role)
+        if src is None:
+            return f"CAST(NULL AS {_TYPES[out].simpleString()})"
+        if rule == "as_is":
+            return sql_name(src)
+        if not isinstance(df.schema[src].dataType, T.StringType):
+            return None
+        return sql_name(src) if rule == "string" else text_rule_sql(rule, src)
+    raise KeyError(role)
+
+
 def conform(df: DataFrame, platform: Platform, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map a raw report to the conformed columns, tagged with the platform.
 
-    `keep` lists raw columns (such as ``_record_id``) to carry in front.
+    `keep` lists raw columns (such as ``_record_id``) to carry in front. Text
+    reports are projected with one SQL select list; typed ones through
+    Column expressions chosen per type.
     """
+    texts = [role_sql(df, platform, role) for role, _, _ in ROLES]
+    if all(t is not None for t in texts):
+        exprs = [sql_name(c) for c in keep]
+        for (role, _, out), text in zip(ROLES, texts):
+            exprs.append(f"{text} AS {sql_name(out)}")
+            if out == "data_registro":
+                exprs.append(f"{sql_literal(platform.label)} AS plataforma")
+        return df.selectExpr(*exprs)
     cols: list[Column] = [F.col(c) for c in keep]
     for role, _, out in ROLES:
         cols.append(role_expr(df, platform, role).alias(out))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfacts.functions.casts import round_to_long
+from adfacts.functions.casts import round_to_long_sql
 
 
 def as_utc(ts: dt.datetime) -> dt.datetime:
@@ -46,16 +46,19 @@ def to_silver(conformed: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
     the same load time: `loaded_at` when given, else the query's current time.
     Rows are never deduplicated.
     """
-    stamp = timestamp_literal(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return conformed.select(
-        F.col("data_registro").alias("data"),
-        F.col("plataforma"),
-        F.col("campanha_nome").alias("campanha"),
-        F.lit(None).cast("string").alias("conjunto_anuncio"),
-        F.col("anuncio_nome").alias("anuncio"),
-        F.col("impressoes").alias("impressions"),
-        F.col("cliques").alias("clicks"),
-        F.col("investimento").alias("custo"),
-        round_to_long(F.col("conversoes")).alias("conversoes"),
-        stamp.alias("data_atualizacao"),
+    if loaded_at is not None:
+        stamp = f"CAST('{as_utc(loaded_at).strftime('%Y-%m-%dT%H:%M:%S.%fZ')}' AS TIMESTAMP)"
+    else:
+        stamp = "current_timestamp()"
+    return conformed.selectExpr(
+        "data_registro AS data",
+        "plataforma",
+        "campanha_nome AS campanha",
+        "CAST(NULL AS STRING) AS conjunto_anuncio",
+        "anuncio_nome AS anuncio",
+        "impressoes AS impressions",
+        "cliques AS clicks",
+        "investimento AS custo",
+        f"{round_to_long_sql('conversoes')} AS conversoes",
+        f"{stamp} AS data_atualizacao",
     )
