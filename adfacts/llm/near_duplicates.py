@@ -11,7 +11,9 @@
 At a similarity of 0.75 a pair shares none of the 21 bands with a probability of
 1 in 100,000. No bucket or group meets whole in one task once it has more than
 `part` rows: it is dealt into random parts, anew for every band and round. Groups
-that large are verified in further rounds until one finds nothing new.
+that large are verified in further rounds until one finds nothing new. Then the few
+documents still outside the main component of their group are compared with all of
+it, part by part, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -151,6 +153,25 @@ def _parts(df: DataFrame, keys: list[str], seed, part: int, *columns: str) -> Da
     return df.repartition(*keys, "part").sortWithinPartitions(*keys, "part")
 
 
+def _tiles(rows: DataFrame, linked: DataFrame, part: int) -> DataFrame:
+    """Rows (group, part, doc_id, text) in which every document outside its group's main component meets the whole group."""
+    linked = linked.withColumnRenamed("node", "doc_id")
+    placed = rows.select("group", "doc_id", "n").join(linked, "doc_id", "left")
+    placed = saved(placed.withColumn("root", F.coalesce("root", "doc_id")))
+    main = placed.groupBy("group", "root").agg(F.count("*").alias("held"))
+    main = main.groupBy("group").agg(F.max_by("root", "held").alias("main"), (F.sum("held") - F.max("held")).alias("astray"))
+    rows_of = F.ceil(F.col("n") / part)
+    columns_of = F.ceil(F.col("astray") / part)
+    row, column = F.pmod(F.xxhash64("doc_id"), rows_of), F.pmod(F.xxhash64("doc_id", F.lit(1)), columns_of)
+    all_rows, all_columns = (F.sequence(F.lit(0).cast("long"), n - 1) for n in (rows_of, columns_of))
+    parts = F.transform(all_columns, lambda j: row * columns_of + j)
+    meeting = F.transform(all_rows, lambda i: i * columns_of + column)
+    parts = F.when(F.col("root") == F.col("main"), parts).otherwise(F.array_union(parts, meeting))
+    placed = placed.join(main.where("astray > 0"), "group").select("doc_id", F.explode(parts).alias("part"))
+    tiles = placed.join(rows.select("doc_id", "group", "text"), "doc_id").select("group", "part", "doc_id", "text")
+    return tiles.repartition("group", "part").sortWithinPartitions("group", "part")
+
+
 def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part: int = PART) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `documents`.
 
@@ -188,6 +209,8 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
             seed += 1
             linked = components(linked.union(links(large, seed)))
             hung, before = linked.count(), hung
+        rest = _tiles(large, linked, part).mapInArrow(_verify(k, similarity), STAR)
+        linked = components(linked.union(rest))
     component = F.coalesce("root", "doc_id")
     return signed.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
