@@ -86,14 +86,22 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
-    """A hash of each span's bytes that does not depend on where the span lies; `fold` reads A-Z as a-z."""
+def prefix_sums(data: np.ndarray, fold: bool = True) -> np.ndarray:
+    """What `hashes_between` needs of a chunk; `fold` reads A-Z as a-z."""
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.take(_CODES[FOLDED] if fold else _CODES, data, out=sums[1:])
     sums[1:] *= powers(_BASE, len(data))
-    np.cumsum(sums, out=sums)
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    return np.cumsum(sums, out=sums)
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span that does not depend on where the span lies."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    return hashes_between(prefix_sums(data, fold), starts, ends)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
