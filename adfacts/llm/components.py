@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfacts.llm.tables import saved
+from adfacts.llm.tables import map_batches, saved
 
 STAR = "node long, root long"
 
@@ -55,7 +55,7 @@ def components(links: DataFrame) -> DataFrame:
     `links` has two non-null long columns. A link of a node with itself says
     nothing; repeated links count once.
     """
-    stars = saved(links.mapInArrow(_contract, STAR))
+    stars = saved(links.transform(map_batches, _contract, STAR))
     before = None
     while True:
         both = stars.union(stars.select("root", "node"))

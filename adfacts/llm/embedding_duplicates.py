@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adfacts.llm.components import components, local_stars
 from adfacts.llm.near_duplicates import whole_groups
-from adfacts.llm.tables import read_table, saved
+from adfacts.llm.tables import map_batches, read_table, saved
 from adfacts.llm.vectors import dimension, matrix, usable
 from adfacts.llm.words import mix
 
@@ -153,7 +153,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = COSINE, block: int
         .agg(F.min("vec_id").alias("least"), F.count("*").alias("n"))
         .withColumn("class", F.xxhash64("label", "embedding"))
     )
-    found = saved(classes.select("class", "embedding").mapInArrow(_place(size), "class long, cells array<long>"))
+    found = saved(classes.select("class", "embedding").transform(map_batches, _place(size), "class long, cells array<long>"))
     found = found.select("class", F.posexplode("cells").alias("at", "cell"))
     found = found.withColumn("role", F.when(F.col("at") % (1 + NEAR) == 0, 3).otherwise(1)).drop("at")
     found = found.join(classes.select("class", "label"), "class")
@@ -173,7 +173,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = COSINE, block: int
     met = found.join(classes.select("class", "least", "n", "embedding"), "class")
     met = met.select(F.xxhash64("label").alias("label"), "cell", "part", "as", "class", "n", "embedding")
     met = met.repartition("label", "cell", "part").sortWithinPartitions("label", "cell", "part")
-    links = saved(met.mapInArrow(_compare(size, cosine), "node long, root long, links long"))
+    links = saved(met.transform(map_batches, _compare(size, cosine), "node long, root long, links long"))
 
     counts = links.where("links > 0").groupBy(F.col("node").alias("class")).agg(F.sum("links").alias("others"))
     least = classes.select("class", "least")

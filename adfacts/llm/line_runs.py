@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfacts.llm.tables import read_table, saved
+from adfacts.llm.tables import map_batches, read_table, saved
 from adfacts.llm.words import SPACE, row_chunks, span_hashes, spans
 
 MIN_WORDS = 10
@@ -81,7 +81,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     `doc` and `copy` are those of `keyed`.
     """
-    lines = saved(keyed(documents).select("doc", "copy", "text").mapInArrow(_lines(min_words), LINES).distinct())
+    lines = saved(keyed(documents).select("doc", "copy", "text").transform(map_batches, _lines(min_words), LINES).distinct())
     runs = (
         lines.select(
             "doc",

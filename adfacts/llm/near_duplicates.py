@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from adfacts.llm.components import STAR, components, star_batch
 from adfacts.llm.shingles import shingle_sets, super_minhash
-from adfacts.llm.tables import read_table, saved
+from adfacts.llm.tables import map_batches, read_table, saved
 from adfacts.llm.words import mix, row_chunks
 
 BANDS, ROWS = 21, 3
@@ -181,7 +181,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
     without a doc_id is linked with nothing, has no component_id and is kept.
     Rows that repeat a doc_id count as one document. Other columns are ignored.
     """
-    signed = saved(documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(_sign(k), SIGNED))
+    signed = saved(documents.select(F.col("doc_id").cast("long"), F.col("text")).transform(map_batches, _sign(k), SIGNED))
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
     classed = signed.join(classes.where("class is not null"), ["set_a", "set_b"])
     heads = classed.where("doc_id = class").select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
@@ -190,7 +190,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
     keys = heads.select("doc_id", F.explode("bands").alias("key"))
     busy = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = keys.join(busy, "key").join(heads.select("doc_id", "signature"), "doc_id")
-    groups = components(_parts(met, ["key"], 0, part, "signature").mapInArrow(_meet, STAR))
+    groups = components(_parts(met, ["key"], 0, part, "signature").transform(map_batches, _meet, STAR))
 
     groups = saved(groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "group"))
     sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
@@ -198,7 +198,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
     texts = saved(texts)
 
     def links(rows: DataFrame, seed: int) -> DataFrame:
-        return _parts(rows, ["group"], seed, part, "text").mapInArrow(_verify(k, similarity), STAR)
+        return _parts(rows, ["group"], seed, part, "text").transform(map_batches, _verify(k, similarity), STAR)
 
     copies = classed.where("doc_id != class").select("doc_id", "class")
     linked = components(copies.union(links(texts, 0)))
@@ -209,7 +209,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
             seed += 1
             linked = components(linked.union(links(large, seed)))
             hung, before = linked.count(), hung
-        rest = _tiles(large, linked, part).mapInArrow(_verify(k, similarity), STAR)
+        rest = _tiles(large, linked, part).transform(map_batches, _verify(k, similarity), STAR)
         linked = components(linked.union(rest))
     component = F.coalesce("root", "doc_id")
     return signed.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfacts.llm.near_duplicates import whole_groups
-from adfacts.llm.tables import read_table, saved
+from adfacts.llm.tables import map_batches, read_table, saved
 from adfacts.llm.vectors import dimension, matrix, usable
 
 CURVES, AXES, BITS = 16, 6, 10
@@ -120,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, bloc
     longest, held = vectors.agg(F.max(length), F.count("*")).first()
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed = [
-        saved(x.mapInArrow(_place(size, longest or 1.0, seeking), f"vec_id long, embedding {kind}, places array<long>"))
+        saved(x.transform(map_batches, _place(size, longest or 1.0, seeking), f"vec_id long, embedding {kind}, places array<long>"))
         for x, seeking in ((vectors, False), (queries, True))
     ]
     pieces = min(PIECES, max(1, held // LEAST))
@@ -144,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, bloc
     columns = ["curve", "piece", "part", "seeking", "vec_id", "embedding"]
     met = sought.withColumn("seeking", F.lit(False)).select(columns).union(asked.select(columns))
     met = met.repartition("curve", "piece", "part").sortWithinPartitions("curve", "piece", "part")
-    found = met.mapInArrow(_rank(size, k), "query_id long, vec_id long, score double")
+    found = met.transform(map_batches, _rank(size, k), "query_id long, vec_id long, score double")
     best = F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("cost"), "vec_id")))
     ranked = found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
     ranked = ranked.select("query_id", F.posexplode("best").alias("at", "hit"))

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfacts.llm.tables import read_table
+from adfacts.llm.tables import map_batches, read_table
 from adfacts.llm.words import hashes_between, prefix_sums, row_chunks, span_hashes
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 SPACE, FEED = 0x20, 0x0A
 UNKNOWN_COST = 10
 
@@ -193,7 +193,7 @@ def _mapped(df: DataFrame, source: str, target: T.StructField, pieces: Pieces, m
                 column = getattr(held.value, method)(batch.column(at))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, target.name])
 
-    return df.mapInArrow(run, T.StructType([*df.schema, target]))
+    return df.transform(map_batches, run, T.StructType([*df.schema, target]))
 
 
 def encoded(documents: DataFrame, pieces: Pieces) -> DataFrame:

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from adfacts.session import fresh_path
 
+# Texts are long: small batches keep the Python workers' memory to a few MB of text at a time.
+BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 22),
+}
+
 
 def saved(df: DataFrame) -> DataFrame:
     """`df` written as Parquet under the cluster's shared folder and read back.
@@ -20,3 +29,10 @@ def saved(df: DataFrame) -> DataFrame:
 
 def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
+    """`df.mapInArrow` with the session's Arrow batches held to BATCHES."""
+    for key, value in BATCHES.items():
+        df.sparkSession.conf.set(key, value)
+    return df.mapInArrow(run, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from adfacts.llm import recurrent
 from adfacts.llm.labelled import held_out, sample
-from adfacts.llm.tables import read_table
+from adfacts.llm.tables import map_batches, read_table
 from adfacts.llm.words import FOLDED, SPACE, row_chunks, span_hashes, spans
 
 EACH = 1500
@@ -199,7 +199,7 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
             score = pa.array(np.concatenate(found) if found else [], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, "score"])
 
-    return documents.mapInArrow(run, T.StructType([*documents.schema, T.StructField("score", T.DoubleType())]))
+    return documents.transform(map_batches, run, T.StructType([*documents.schema, T.StructField("score", T.DoubleType())]))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:

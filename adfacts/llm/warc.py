@@ -19,6 +19,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adfacts.llm.tables import map_batches
+
 RECORDS = "record_id string, warc_type string, refers_to string, target_uri string, record binary"
 
 HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)")
@@ -120,4 +122,4 @@ def derivatives(records: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds)], names)
 
-    return records.select("record").mapInArrow(run, RECORDS)
+    return records.select("record").transform(map_batches, run, RECORDS)
