@@ -1,0 +1,57 @@
+"""Archive records and quoted conversations. All pages and messages are made up for the tests."""
+
+from __future__ import annotations
+
+from adfacts.llm.quotes import reply_ordered
+from adfacts.llm.warc import build, derivatives, digest, parse
+
+PAGE = """<html><head><title>A &amp; B</title><script>var x = "<p>no</p>";</script></head>
+<body><p>One <b>two</b></p><!-- gone --><ul><li>three</li></ul>5 &lt; 6 <a href='/next'>on</a><script>open"""
+
+
+def response(page: str | None, **headers) -> bytes:
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (page or "").encode()
+    return build({"WARC-Type": "response", "WARC-Record-ID": "<urn:x:1>", "WARC-Target-URI": "http://a.example/", **headers}, block)
+
+
+def test_derived_records(spark):
+    rows = [(response(PAGE),), (None,), (b"",), (b"no record",), (build({"WARC-Type": "request"}, b"GET"),), (response(None),)]
+    out = derivatives(spark.createDataFrame(rows, "record binary")).collect()
+    assert [r.warc_type for r in out] == ["metadata", "conversion"] * 2
+    parsed = [parse(bytes(r.record)) for r in out]
+    for row, (headers, block) in zip(out, parsed):
+        assert headers["warc-refers-to"] == row.refers_to == "<urn:x:1>"
+        assert headers["warc-block-digest"] == digest(block) and int(headers["content-length"]) == len(block)
+    assert parsed[0][0]["warc-source-payload-digest"] == digest(PAGE.encode())
+    assert parsed[1][1].decode() == "One two\nthree\n5 < 6 on"
+    facts = parsed[0][1].decode()
+    assert "title: A & B\r\n" in facts and "outlink: /next\r\n" in facts and "http-content-type: text/html" in facts
+    assert parsed[3][1] == b""
+
+
+def test_reply_order(spark):
+    schema = "conv_id long, turn long, role string, text string, thread string"
+    rows = [
+        (1, 0, "user", "How are you?", ""),
+        (1, 1, "user", "What time is it?", ""),
+        (1, 2, "assistant", "> how  are you?\nFine.", ""),
+        (1, 3, "assistant", "> What time is it?\nNoon.", ""),
+        (1, 4, "user", ">> How are you?\n> Fine.\nGood.", ""),
+        (1, 5, "user", "> never said\nHm.", ""),
+        (1, 6, "user", None, None),
+        (1, 7, "user", "> Good.", None),
+        (None, 1, "user", "> Good.\nx", None),
+    ]
+    out = reply_ordered(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.conv_id, r.thread, r.turn, r.reply_to, r.text) for r in out] == [
+        (None, 1, 1, None, "x"),
+        (1, 0, 0, None, "How are you?"),
+        (1, 0, 2, 0, "Fine."),
+        (1, 0, 4, 2, "Good."),
+        (1, 0, 7, 4, ""),
+        (1, 1, 1, None, "What time is it?"),
+        (1, 1, 3, 1, "Noon."),
+        (1, 5, 5, None, "Hm."),
+        (1, 6, 6, None, None),
+    ]
+    assert reply_ordered(spark.createDataFrame([], schema)).count() == 0
