@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfacts.functions.casts import round_to_long, sum_skipping_nan
@@ -33,6 +33,7 @@ from adfacts.plans.sqltext import (
 )
 from adfacts.schemas import RECORD_ID
 from adfacts.session import configure, fresh_path
+from adfacts.sinks.table import path_exists
 from adfacts.sources.bronze import Reports, read_published
 from adfacts.sources.platforms import GOOGLE, LINKEDIN, META, PLATFORM_LABELS, PLATFORMS
 
@@ -62,12 +63,17 @@ def quarantine_bad_dates(spark: SparkSession, base: str, out: str | None = None)
     """Write the rows with unreadable dates to a quarantine table of their own and return it.
 
     `out` is the quarantine folder; by default a fresh folder under the
-    shared work root. Loads are unaffected: they keep leaving these rows out.
+    shared work root. A further run adds only what is new there, counting the
+    copies of a record. Loads are unaffected: they keep leaving these rows out.
     """
     rows = bad_date_rows(_reports(spark, base))
     path = out or fresh_path(spark, "quarantine")
+    if path_exists(spark, path):
+        copy = F.row_number().over(Window.partitionBy("plataforma", "record_id").orderBy("ingested_at"))
+        held = spark.read.schema(rows.schema).parquet(path).withColumn("copy", copy)
+        rows = rows.withColumn("copy", copy).join(held, ["plataforma", "record_id", "copy"], "left_anti").drop("copy")
     rows.write.mode("append").partitionBy("plataforma").parquet(path)
-    return spark.read.parquet(path).select("plataforma", "record_id", "raw_date", "ingested_at")
+    return spark.read.schema(rows.schema).parquet(path).select("plataforma", "record_id", "raw_date", "ingested_at")
 
 
 QUARANTINE_BAD_DATES_SQL = f"""

@@ -15,11 +15,11 @@ from adfacts.session import configure
 from adfacts.sources.bronze import read_published
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 56
 Z_INTERVAL = 1.96
 
 BASELINE_DAYS = 14
-MIN_BASELINE_DAYS = 7
+FEW_DAYS = 7
+LEAST_SPREAD = 0.05
 Z_THRESHOLD = 3.0
 
 
@@ -36,10 +36,10 @@ def daily_spend(published: DataFrame) -> DataFrame:
     )
 
 
-def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS, history: int = HISTORY_DAYS) -> DataFrame:
+def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Daily spend forecast per platform for `horizon` days after its last published day.
 
-    Model, over the published days among the last `history` days:
+    Model, over the platform's whole published history:
 
     * trend: the mean week-over-week change divided by seven (days with a
       published day seven days earlier), which cancels any weekday pattern;
@@ -48,48 +48,28 @@ def forecast_spend(published: DataFrame, horizon: int = HORIZON_DAYS, history: i
       for a weekday without history.
 
     The forecast is trend plus the weekday's level; the band is plus or minus
-    1.96 standard deviations of the residuals around it.
+    1.96 standard deviations of the residuals around it. The windows run over
+    daily totals, one row per platform and calendar day.
     """
-    daily = daily_spend(published)
-    last = daily.groupBy("plataforma").agg(F.max("data").alias("last_day"))
-    hist = (
-        daily.join(last, "plataforma")
-        .where(F.col("data") > F.date_sub("last_day", history))
-        .withColumn("x", _day_no("data").cast("double"))
-        .withColumn("dow", F.dayofweek("data"))
+    whole = Window.partitionBy("plataforma")
+    week_ago = whole.orderBy("x").rangeBetween(-7, -7)
+    daily = daily_spend(published).withColumn("x", _day_no("data")).withColumn("dow", F.dayofweek("data"))
+    daily = daily.withColumn("change", F.col("spend") - F.max("spend").over(week_ago))
+    slope = F.coalesce(F.avg("change").over(whole) / 7, F.regr_slope("spend", "x").over(whole), F.lit(0.0))
+    daily = daily.withColumn("slope", slope).withColumn("level", F.col("spend") - F.col("slope") * F.col("x"))
+    daily = daily.withColumn("dow_level", F.avg("level").over(Window.partitionBy("plataforma", "dow")))
+    fitted = daily.groupBy("plataforma").agg(
+        F.max("data").alias("last_day"),
+        F.max("slope").alias("slope"),
+        F.avg("level").alias("mean_level"),
+        F.map_from_entries(F.collect_set(F.struct("dow", "dow_level"))).alias("weekdays"),
+        F.coalesce(F.stddev_samp(F.col("level") - F.col("dow_level")), F.lit(0.0)).alias("sigma"),
+        F.count(F.lit(1)).alias("history_days"),
     )
-    week_ago = hist.select("plataforma", (F.col("x") + 7).alias("x"), F.col("spend").alias("spend_week_ago"))
-    seasonal = (
-        hist.join(week_ago, ["plataforma", "x"])
-        .groupBy("plataforma")
-        .agg((F.avg(F.col("spend") - F.col("spend_week_ago")) / 7).alias("seasonal_slope"))
-    )
-    trend = (
-        hist.groupBy("plataforma")
-        .agg(F.regr_slope("spend", "x").alias("ls_slope"), F.count(F.lit(1)).alias("history_days"))
-        .join(seasonal, "plataforma", "left")
-        .select("plataforma", "history_days", F.coalesce("seasonal_slope", "ls_slope", F.lit(0.0)).alias("slope"))
-    )
-    level = hist.join(trend, "plataforma").withColumn("level", F.col("spend") - F.col("slope") * F.col("x"))
-    weekday = level.groupBy("plataforma", "dow").agg(F.avg("level").alias("dow_level"))
-    overall = level.groupBy("plataforma").agg(F.avg("level").alias("mean_level"))
-    spread = (
-        level.join(weekday, ["plataforma", "dow"])
-        .groupBy("plataforma")
-        .agg(F.coalesce(F.stddev_samp(F.col("level") - F.col("dow_level")), F.lit(0.0)).alias("sigma"))
-    )
-    future = last.select(
-        "plataforma",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_date"),
-    ).withColumn("x", _day_no("forecast_date").cast("double")).withColumn("dow", F.dayofweek("forecast_date"))
-    out = (
-        future.join(trend, "plataforma")
-        .join(weekday, ["plataforma", "dow"], "left")
-        .join(overall, "plataforma")
-        .join(spread, "plataforma")
-        .withColumn(
-            "spend_forecast", F.col("slope") * F.col("x") + F.coalesce(F.col("dow_level"), F.col("mean_level"))
-        )
+    days = F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))
+    level = F.coalesce(F.try_element_at("weekdays", F.dayofweek("forecast_date")), F.col("mean_level"))
+    out = fitted.withColumn("forecast_date", F.explode(days)).withColumn(
+        "spend_forecast", F.col("slope") * _day_no("forecast_date") + level
     )
     return out.select(
         "plataforma",
@@ -110,14 +90,14 @@ def forecast_daily_spend(spark: SparkSession, base: str) -> DataFrame:
 def spend_anomalies(
     published: DataFrame,
     baseline_days: int = BASELINE_DAYS,
-    min_days: int = MIN_BASELINE_DAYS,
     threshold: float = Z_THRESHOLD,
 ) -> DataFrame:
     """Campaign-days whose spend or impressions are `threshold` standard deviations from the campaign's recent days.
 
     The baseline of a day is the campaign's previous `baseline_days` calendar
-    days with rows (the day itself excluded), needing at least `min_days` of
-    them and a non-zero spread.
+    days with rows, the day itself excluded. With fewer than FEW_DAYS of them, the
+    spread is at least what is typical of the platform in proportion to the mean.
+    It is never below LEAST_SPREAD of the mean, so a steady campaign that jumps is flagged.
     """
     per_day = (
         published.where(F.col("campanha").isNotNull())
@@ -137,17 +117,28 @@ def spend_anomalies(
         F.stddev_samp("impressions").over(w).alias("sd_impressions"),
     )
 
-    def z(value: str, mean: str, sd: str) -> F.Column:
-        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd))
-
-    scored = scored.withColumn("z_spend", z("spend", "baseline_spend", "sd_spend")).withColumn(
-        "z_impressions", z("impressions", "baseline_impressions", "sd_impressions")
+    known = F.col("baseline_days") >= FEW_DAYS
+    typical = scored.groupBy("plataforma").agg(
+        *[
+            F.coalesce(F.avg(F.when(known & (F.col(f"baseline_{v}") > 0), F.col(f"sd_{v}") / F.col(f"baseline_{v}"))), F.lit(1.0))
+            .alias(f"typical_{v}")
+            for v in ("spend", "impressions")
+        ]
     )
+    scored = scored.join(typical, "plataforma")
+
+    def z(value: str) -> F.Column:
+        mean = F.abs(F.col(f"baseline_{value}"))
+        borrowed = F.when(known, LEAST_SPREAD).otherwise(F.greatest(f"typical_{value}", F.lit(LEAST_SPREAD))) * mean
+        spread = F.greatest(F.coalesce(f"sd_{value}", F.lit(0.0)), borrowed)
+        return F.when(spread > 0, (F.col(value) - F.col(f"baseline_{value}")) / spread)
+
+    scored = scored.withColumn("z_spend", z("spend")).withColumn("z_impressions", z("impressions"))
     spend_flag = F.abs(F.col("z_spend")) >= threshold
     impr_flag = F.abs(F.col("z_impressions")) >= threshold
     reason = F.concat_ws(",", F.when(spend_flag, F.lit("spend")), F.when(impr_flag, F.lit("impressions")))
     return (
-        scored.where((F.col("baseline_days") >= min_days) & (spend_flag | impr_flag))
+        scored.where(spend_flag | impr_flag)
         .withColumn("reason", reason)
         .select(
             "plataforma",

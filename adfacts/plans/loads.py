@@ -115,6 +115,11 @@ class LoadResult:
     loaded_at: dt.datetime | None
 
 
+def collected_utc(time: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp, which Spark gives in the machine's own time zone without naming it, in UTC."""
+    return time.astimezone(dt.timezone.utc) if time else None
+
+
 def _utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
@@ -193,9 +198,23 @@ def run(
 ) -> LoadResult:
     """Entry point: check settings, set up the target, then run the one load asked for."""
     settings.check()
-    plan = resolve_mode(settings.full_load, settings.reprocess_date, run_date or _utc_today())
+    resolve_mode(settings.full_load, settings.reprocess_date, run_date or _utc_today())
     configure(spark)
+    Reports.read(spark, settings.bronze)
     ensure_table(spark, settings.target)
+    return load(spark, settings, run_date, loaded_at)
+
+
+def load(
+    spark: SparkSession,
+    settings: LoadSettings,
+    run_date: dt.date | None = None,
+    loaded_at: dt.datetime | None = None,
+) -> LoadResult:
+    """The one load that the settings ask for, into a target that must exist; nothing is created."""
+    settings.check()
+    plan = resolve_mode(settings.full_load, settings.reprocess_date, run_date or _utc_today())
+    configure(spark)
     reports = Reports.read(spark, settings.bronze)
     if plan.mode == FULL:
         return load_full(spark, reports, settings.target.name, loaded_at)
@@ -224,8 +243,8 @@ def landings(reports: Reports) -> DataFrame:
 
 
 def landed_after(reports: Reports, after: dt.datetime) -> DataFrame:
-    """Landings after `after` with a readable date. The time filter reaches the Parquet scan."""
-    return landings(reports).where((F.col(INGESTED_AT) > timestamp_literal(after)) & F.col("data").isNotNull())
+    """Landings after `after`, unreadable dates included. The time filter reaches the Parquet scan."""
+    return landings(reports).where(F.col(INGESTED_AT) > timestamp_literal(after))
 
 
 def incremental_load(
@@ -246,7 +265,7 @@ def incremental_load(
     landed = landed_after(reports, watermark)
     summary = landed.groupBy("data").agg(F.max(INGESTED_AT).alias("newest")).collect()
     days = sorted(r["data"] for r in summary if r["data"] is not None)
-    newest = [r["newest"] for r in summary if r["newest"] is not None]
+    newest = [collected_utc(r["newest"]) for r in summary if r["newest"] is not None]
     next_mark = max(newest) if newest else watermark
     result = load_days(spark, reports, table, days, loaded_at)
     if state_path:
@@ -266,8 +285,6 @@ def incremental_load_from_state(
     mark = read_watermark(spark, state_path) if path_exists(spark, state_path) else None
     if mark is None:
         mark = first_watermark
-    elif mark.tzinfo is None:
-        mark = mark.replace(tzinfo=dt.timezone.utc)
     return incremental_load(spark, reports, table, mark, loaded_at, state_path)
 
 
@@ -280,7 +297,7 @@ def record_watermark(spark: SparkSession, state_path: str, previous: dt.datetime
 
 def read_watermark(spark: SparkSession, state_path: str) -> dt.datetime | None:
     row = spark.read.parquet(state_path).agg(F.max("current").alias("m")).collect()[0]
-    return row["m"]
+    return collected_utc(row["m"])
 
 
 def stale_days(reports: Reports, published: DataFrame) -> DataFrame:
@@ -329,7 +346,8 @@ class Request:
 
 def read_requests(df: DataFrame) -> list[Request]:
     """Run requests as values; the list is a small control table, not data."""
-    return [Request(**r.asDict()) for r in df.orderBy("requested_at", "request_id").collect()]
+    rows = df.orderBy("requested_at", "request_id").collect()
+    return [Request(**(r.asDict() | {"requested_at": collected_utc(r["requested_at"])})) for r in rows]
 
 
 def net_effect(requests: Sequence[Request]) -> tuple[dt.datetime | None, dict[dt.date, dt.datetime]]:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfacts.functions.text import normalize_name
-from adfacts.operators.topk import top_k_with_ties
 from adfacts.session import configure
 from adfacts.sources.bronze import read_published
 
@@ -82,9 +81,8 @@ def top_campaigns_by_spend(spark: SparkSession, base: str, k: int = 10) -> DataF
         .agg(F.sum("custo").alias("spend"))
         .where(F.col("spend").isNotNull())
     )
-    return top_k_with_ties(groups, ["data"], "spend", k, ["plataforma", "campanha"]).select(
-        "data", "plataforma", "campanha", "spend", "rank"
-    )
+    rank = F.rank().over(Window.partitionBy("data").orderBy(F.desc("spend")))
+    return groups.select("data", "plataforma", "campanha", "spend", rank.alias("rank")).where(F.col("rank") <= k)
 
 
 TOP_CAMPAIGNS_BY_SPEND_SQL = """
@@ -154,10 +152,9 @@ def week_over_week_change(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("plataforma", F.trunc("data", "week").alias("week_start"))
         .agg(F.coalesce(F.sum("custo"), F.lit(0.0)).alias("spend"))
     )
-    prev = weekly.select(
-        "plataforma", F.date_add("week_start", 7).alias("week_start"), F.col("spend").alias("prev_spend")
-    )
-    joined = weekly.join(prev, ["plataforma", "week_start"], "left")
+    day = F.datediff("week_start", F.lit("1970-01-01").cast("date"))
+    week_before = Window.partitionBy("plataforma").orderBy(day).rangeBetween(-7, -7)
+    joined = weekly.withColumn("prev_spend", F.max("spend").over(week_before))
     change = F.when(F.col("prev_spend").isNotNull() & (F.col("prev_spend") != 0),
                     (F.col("spend") - F.col("prev_spend")) / F.col("prev_spend"))
     return joined.select("plataforma", "week_start", "spend", "prev_spend", change.alias("change"))

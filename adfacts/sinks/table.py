@@ -218,6 +218,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, by listing folders."""
+    fs, hpath = _file_system(spark, pattern)
+    return [str(found.getPath().toString()) for found in fs.globStatus(hpath) or []]
+
+
 def remove_stage(spark: SparkSession, path: str) -> None:
     """Delete a stage folder this run created, through the cluster's file system."""
     fs, hpath = _file_system(spark, path)

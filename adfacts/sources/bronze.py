@@ -1,8 +1,9 @@
 """Readers for the raw ("bronze") tables and the published table.
 
 A table lives at ``<base>/<name>.parquet`` (a file or a directory of part
-files). Report tables are read with their declared text schema, so Parquet
-reads only the declared columns and extra landed columns are ignored.
+files), or, when `base` has no slash, in the catalog namespace `base`. Reports and
+creatives keep their stored types. Only the declared columns are read; one that is
+absent is an error, since it would otherwise silently empty a platform.
 """
 
 from __future__ import annotations
@@ -29,22 +30,21 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
 
 
-def read_report(spark: SparkSession, base: str, platform: Platform, typed: bool = False) -> DataFrame:
-    """One platform's raw report.
+def _declared(spark: SparkSession, base: str, table: str, names: list[str]) -> DataFrame:
+    df = spark.read.parquet(table_path(base, table)) if "/" in base else spark.table(f"{base}.{table}")
+    missing = [name for name in names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    return df.select(*names)
 
-    By default every declared column is read as text with the declared schema,
-    which needs no footer inference. With `typed`, the stored types are kept
-    (dates, counts and amounts already typed) and the declared columns are
-    selected by name; the casts then pick their rule from each column's type.
-    """
-    path = table_path(base, platform.table)
-    if typed:
-        return spark.read.parquet(path).select(*platform.bronze_schema().names)
-    return spark.read.schema(platform.bronze_schema()).parquet(path)
+
+def read_report(spark: SparkSession, base: str, platform: Platform) -> DataFrame:
+    """One platform's raw report; the casts pick their rule from each column's stored type."""
+    return _declared(spark, base, platform.table, platform.bronze_schema().names)
 
 
 def read_creatives(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(CREATIVES_SCHEMA).parquet(table_path(base, CREATIVES_TABLE))
+    return _declared(spark, base, CREATIVES_TABLE, CREATIVES_SCHEMA.names)
 
 
 def read_published(spark: SparkSession, base: str, table: str = PUBLISHED_TABLE) -> DataFrame:
@@ -67,12 +67,12 @@ class Reports:
     creatives: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, base: str, typed: bool = False) -> "Reports":
+    def read(cls, spark: SparkSession, base: str) -> "Reports":
         return cls(
-            google=read_report(spark, base, GOOGLE, typed),
-            linkedin=read_report(spark, base, LINKEDIN, typed),
-            meta=read_report(spark, base, META, typed),
-            microsoft=read_report(spark, base, MICROSOFT, typed),
+            google=read_report(spark, base, GOOGLE),
+            linkedin=read_report(spark, base, LINKEDIN),
+            meta=read_report(spark, base, META),
+            microsoft=read_report(spark, base, MICROSOFT),
             creatives=read_creatives(spark, base),
         )
 

@@ -81,3 +81,22 @@ def test_forecast_beats_the_last_value_on_held_out_days(spark, scratch_dir, seed
     naive_err = sum(abs(series[55] - a) for a in held_out)
     assert model_err < naive_err
     assert all(r["lower"] <= r["spend_forecast"] <= r["upper"] for r in out)
+
+
+def test_steady_and_young_campaigns_that_jump_are_flagged(spark, scratch_dir):
+    start = dt.date(2024, 1, 1)
+    day = lambda i: start + dt.timedelta(days=i)
+    # Made-up campaigns: one steady at 100 until it jumps, one always steady, one that jumps on its fourth day.
+    rows = [_row(day(i), "Google Ads", "Jumps", 100_000.0 if i == 20 else 100.0) for i in range(21)]
+    rows += [_row(day(i), "Google Ads", "Steady", 100.0) for i in range(21)]
+    rows += [_row(day(i), "Google Ads", "Young", 5000.0 if i == 3 else 50.0) for i in range(4)]
+    base = _write_published(spark, os.path.join(scratch_dir, "pub"), rows)
+    flagged = {(r["campanha"], r["data"]) for r in forecast.detect_spend_anomalies(spark, base).collect()}
+    assert flagged == {("Jumps", day(20)), ("Young", day(3))}
+
+
+def test_forecast_uses_the_whole_history(spark, scratch_dir):
+    rows = [_row(dt.date(2023, 1, 1) + dt.timedelta(days=i), "Meta Ads", "c", 10.0 if i < 200 else 80.0) for i in range(300)]
+    base = _write_published(spark, os.path.join(scratch_dir, "pub"), rows)
+    out = forecast.forecast_daily_spend(spark, base).collect()
+    assert {r["history_days"] for r in out} == {300} and all(r["upper"] > r["spend_forecast"] for r in out)

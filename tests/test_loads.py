@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from adfacts.plans import loads
+from adfacts.plans import audits, loads
 from adfacts.plans.build import conformed_reports, silver_rows
 from adfacts.plans.loads import InvalidRequest, LoadSettings, Request
 from adfacts.sinks.table import PublishedTable, TargetTableMissing, ensure_table, read_table
 from adfacts.sources.bronze import Reports
-from adfacts.sources.platforms import META
+from adfacts.sources.platforms import META, PLATFORMS
 
 from compare import bag
 from golden import SILVER_ALL, SILVER_JAN15, write_reports
@@ -264,7 +265,7 @@ def test_typed_reports_on_disk_give_the_same_rows(spark, bronze, scratch_dir):
             cols.append((rules[role](F.col(name)) if role in rules else F.col(name)).alias(name))
         raw.select(*cols).write.parquet(os.path.join(typed_base, f"{p.table}.parquet"))
     text.creatives.write.parquet(os.path.join(typed_base, "linkedinads_creatives.parquet"))
-    typed = Reports.read(spark, typed_base, typed=True)
+    typed = Reports.read(spark, typed_base)
     assert dict(typed.google.dtypes)["Report__Date"] == "date"
     assert bag(silver_rows(typed, T1).collect()) == bag(silver_rows(text, T1).collect())
 
@@ -282,3 +283,61 @@ def test_incremental_loads_chain_through_the_recorded_watermark(spark, scratch_d
     second, mark2 = loads.incremental_load_from_state(spark, reports, loaded.name, state, dt.datetime(2024, 1, 20, tzinfo=UTC), T2)
     assert second.days == ()
     assert mark2.replace(tzinfo=None) == mark.replace(tzinfo=None)
+
+
+def test_an_absent_column_fails_before_any_write(spark, bronze, loaded):
+    before = bag(read_table(spark, loaded.name).collect())
+    path = f"{bronze}/googleads_adperformance.parquet"
+    renamed = spark.read.parquet(path).withColumnRenamed("Report__Date", "Report_Date")
+    renamed.write.parquet(f"{bronze}/renamed/googleads_adperformance.parquet")
+    for name in os.listdir(bronze):
+        if name.endswith(".parquet") and "googleads" not in name:
+            os.symlink(f"{bronze}/{name}", f"{bronze}/renamed/{name}")
+    with pytest.raises(ValueError, match="Report__Date"):
+        loads.run(spark, LoadSettings(f"{bronze}/renamed", loaded, full_load="TRUE"), loaded_at=T2)
+    assert bag(read_table(spark, loaded.name).collect()) == before
+
+
+def test_load_creates_nothing(spark, bronze, scratch_dir):
+    table = _table(scratch_dir)
+    for full, day in (("TRUE", None), (None, "2024-01-15"), (None, None)):
+        with pytest.raises(TargetTableMissing):
+            loads.load(spark, LoadSettings(bronze, table, full, day), loaded_at=T2)
+    assert not os.path.exists(table.location)
+
+
+def test_reports_from_catalog_tables(spark, bronze, loaded, scratch_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS landed")
+    for name in os.listdir(bronze):
+        if name.endswith(".parquet"):
+            spark.read.parquet(f"{bronze}/{name}").write.mode("overwrite").saveAsTable(f"landed.{name.removesuffix('.parquet')}")
+    loads.run(spark, LoadSettings("landed", loaded, full_load="TRUE"), loaded_at=T1)
+    assert _published(read_table(spark, loaded.name)) == _bag(SILVER_ALL)
+
+
+def test_times_do_not_follow_the_machines_clock(spark, scratch_dir, monkeypatch):
+    state = os.path.join(scratch_dir, "state")
+    loads.record_watermark(spark, state, T1, T2)
+    requests = spark.createDataFrame([(1, T1, T1.date(), None, None)], "request_id long, requested_at timestamp, run_date date, full_load string, reprocess_date string")
+    for zone in ("UTC", "Asia/Tokyo"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        try:
+            assert loads.read_watermark(spark, state) == T2
+            assert loads.read_requests(requests)[0].requested_at == T1
+        finally:
+            monkeypatch.undo()
+            time.tzset()
+
+
+def test_quarantine_runs_repeat_and_clean_feeds_are_empty(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "quarantine")
+    first = bag(audits.quarantine_bad_dates(spark, sf001, out).collect())
+    assert first and bag(audits.quarantine_bad_dates(spark, sf001, out).collect()) == first
+    golden = write_reports(spark, os.path.join(scratch_dir, "golden"))
+    for platform in PLATFORMS:
+        report = spark.read.parquet(f"{golden}/{platform.table}.parquet")
+        report = report.withColumn(platform.column("date"), F.lit("2024-01-15"))
+        report.write.parquet(f"{scratch_dir}/clean/{platform.table}.parquet")
+    os.symlink(f"{golden}/linkedinads_creatives.parquet", f"{scratch_dir}/clean/linkedinads_creatives.parquet")
+    assert audits.quarantine_bad_dates(spark, f"{scratch_dir}/clean").count() == 0
