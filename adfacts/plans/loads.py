@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +28,8 @@ from adfacts.functions.casts import WHITESPACE_CHARS
 from adfacts.operators.conform import role_expr, union_platforms
 from adfacts.operators.silver import timestamp_literal
 from adfacts.plans.build import silver_rows
-from adfacts.schemas import INGESTED_AT, SILVER_COLUMNS
-from adfacts.session import configure, fresh_path
+from adfacts.schemas import INGESTED_AT, SILVER_COLUMNS, SILVER_SCHEMA
+from adfacts.session import configure, fresh_path, work_path
 from adfacts.sinks.table import (
     PublishedTable,
     path_exists,
@@ -124,18 +125,51 @@ def _utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def _write_days(
-    spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date] | None
-) -> None:
-    """Stage `rows`, then replace the given days, or the whole table when `days` is None."""
-    path = fresh_path(spark, "stage")
-    staged = stage(spark, rows, path)
+REPLACEMENTS = "id string, stage string, days array<date>, done boolean"
+
+
+def _note(spark: SparkSession, table: str, record: tuple) -> None:
+    spark.createDataFrame([record], REPLACEMENTS).coalesce(1).write.mode("append").parquet(
+        work_path(spark, "replacements", table)
+    )
+
+
+def _replace(spark: SparkSession, table: str, staged: DataFrame, days: Sequence[dt.date] | None) -> None:
     if days is None:
         replace_all(spark, table, staged)
     elif len(days) == 1:
         replace_day(spark, table, staged, days[0])
     else:
         replace_days(spark, table, staged, days)
+
+
+def finish_replacements(spark: SparkSession, table: str) -> None:
+    """Finish what an earlier load of `table` had staged in full but not put in place.
+
+    Such a load may have emptied the days it was replacing, and its stage may hold
+    the only copy of rows it meant to keep. Doing a replacement again changes nothing.
+    """
+    notes = work_path(spark, "replacements", table)
+    if not path_exists(spark, notes):
+        return
+    records = spark.read.schema(REPLACEMENTS).parquet(notes).collect()
+    done = {r["id"] for r in records if r["done"]}
+    for r in records:
+        if r["id"] not in done:
+            _replace(spark, table, spark.read.schema(SILVER_SCHEMA).parquet(r["stage"]), r["days"])
+            _note(spark, table, (r["id"], r["stage"], r["days"], True))
+
+
+def _write_days(
+    spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date] | None
+) -> None:
+    """Stage `rows`, then replace the given days, or the whole table when `days` is None."""
+    path = fresh_path(spark, "stage")
+    staged = stage(spark, rows, path)
+    record = (uuid.uuid4().hex, path, None if days is None else list(days))
+    _note(spark, table, (*record, False))
+    _replace(spark, table, staged, days)
+    _note(spark, table, (*record, True))
     remove_stage(spark, path)
 
 
@@ -145,6 +179,7 @@ def load_days(
     """Rebuild each of `days` from the reports; a day without report rows becomes empty."""
     days = tuple(sorted(set(days)))
     require_table(spark, table)
+    finish_replacements(spark, table)
     if days:
         _write_days(spark, table, silver_rows(reports, loaded_at, days), days)
     return LoadResult(REPROCESS, days, loaded_at)
@@ -160,6 +195,7 @@ def load_day(
 def load_full(spark: SparkSession, reports: Reports, table: str, loaded_at: dt.datetime | None = None) -> LoadResult:
     """Rebuild the whole table from all report history, past or future days."""
     require_table(spark, table)
+    finish_replacements(spark, table)
     _write_days(spark, table, silver_rows(reports, loaded_at), None)
     return LoadResult(FULL, None, loaded_at)
 
@@ -184,6 +220,7 @@ def reprocess_platform_day(
 ) -> LoadResult:
     """Rebuild one platform's rows of one day; other platforms' rows of that day keep their values and stamps."""
     require_table(spark, table)
+    finish_replacements(spark, table)
     kept = read_table(spark, table).where((F.col("data") == F.lit(day)) & (F.col("plataforma") != F.lit(platform.label)))
     fresh = silver_rows(reports, loaded_at, [day], platforms=[platform])
     _write_days(spark, table, kept.unionByName(fresh), [day])

@@ -341,3 +341,21 @@ def test_quarantine_runs_repeat_and_clean_feeds_are_empty(spark, sf001, scratch_
         report.write.parquet(f"{scratch_dir}/clean/{platform.table}.parquet")
     os.symlink(f"{golden}/linkedinads_creatives.parquet", f"{scratch_dir}/clean/linkedinads_creatives.parquet")
     assert audits.quarantine_bad_dates(spark, f"{scratch_dir}/clean").count() == 0
+
+
+def test_a_failed_replacement_is_finished_by_the_next_load(spark, bronze, loaded, monkeypatch):
+    day, reports = dt.date(2024, 1, 15), Reports.read(spark, bronze)
+    before = bag(read_table(spark, loaded.name).drop("data_atualizacao").collect())
+
+    def emptied(spark, name, staged, day):
+        loads_replace_day(spark, name, staged.limit(0), day)
+        raise RuntimeError("stopped midway")
+
+    loads_replace_day = loads.replace_day
+    monkeypatch.setattr(loads, "replace_day", emptied)
+    with pytest.raises(RuntimeError):
+        loads.reprocess_platform_day(spark, reports, loaded.name, day, META, T2)
+    assert read_table(spark, loaded.name).where(F.col("data") == day).count() == 0
+    monkeypatch.undo()
+    loads.reprocess_platform_day(spark, reports, loaded.name, day, META, T2)
+    assert bag(read_table(spark, loaded.name).drop("data_atualizacao").collect()) == before
