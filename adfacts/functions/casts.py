@@ -145,6 +145,8 @@ def safe_long(col: Column | str, dtype: T.DataType = T.StringType()) -> Column:
         return F.regexp_extract(col, INTEGER_PATTERN, 1).try_cast("bigint")
     if isinstance(dtype, _INTEGRAL):
         return col.cast("bigint")
+    if isinstance(dtype, T.DecimalType):
+        return F.round(col, 0).try_cast("bigint")
     if isinstance(dtype, _FRACTIONAL):
         return round_to_long(col.cast("double"))
     raise TypeError(f"cannot read an integer from a {dtype.simpleString()} column")

@@ -2,7 +2,7 @@
 
 Spark has no Unicode composition function, so this is the one place where
 Python runs inside tasks: an Arrow-batched Pandas UDF over name values. Callers
-apply it to distinct names only, never to every fact row.
+apply it to distinct names or to one row per campaign and day, never to every fact row.
 """
 
 from __future__ import annotations

@@ -79,19 +79,13 @@ def unmatched_keys(daily: DataFrame, creatives: DataFrame, key_column: str) -> D
     reason: 'null' for a NULL key, 'unreadable' when the text is not an
     integer, else 'no_creative'. Raw text is compared exactly.
     """
-    keyed = with_campaign_key(daily, key_column)
-    campaigns = (
-        creatives.select(F.col("campaign_id").alias("_creative_campaign"))
-        .where(F.col("_creative_campaign").isNotNull())
-        .distinct()
-    )
-    unmatched = keyed.join(campaigns, keyed[CAMPAIGN_KEY] == campaigns["_creative_campaign"], "left_anti")
+    # One row per raw key first, so a hot campaign never reaches the join as rows.
+    counted = daily.groupBy(key_column).agg(F.count(F.lit(1)).alias("report_rows"))
+    keyed = with_campaign_key(counted, key_column)
+    unmatched = keyed.join(creatives, keyed[CAMPAIGN_KEY] == creatives["campaign_id"], "left_anti")
     reason = (
         F.when(F.col(key_column).isNull(), "null")
         .when(F.col(CAMPAIGN_KEY).isNull(), "unreadable")
         .otherwise("no_creative")
     )
-    # The reason depends on the raw text alone, so grouping by both keeps one row per key.
-    return unmatched.groupBy(F.col(key_column).alias("campaign_id_text"), reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("report_rows")
-    )
+    return unmatched.select(F.col(key_column).alias("campaign_id_text"), reason.alias("reason"), "report_rows")

@@ -4,8 +4,8 @@
   1% relative standard deviation, merged across tasks;
 * spend quantiles: Greenwald-Khanna summaries (`percentile_approx`) with a
   rank error of 1/accuracy;
-* heavy campaigns: exact counts from a partially aggregated group-by, which
-  is already cheap because each task pre-counts its own campaigns.
+* heavy campaigns: frequent-item sketches (`approx_top_k`), whose counts are
+  exact up to TRACKED campaigns per platform and off by a few rows in TRACKED beyond.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from adfacts.sources.bronze import Reports
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.05
+TRACKED = 10_000
 
 
 def _reports(spark: SparkSession, base: str) -> Reports:
@@ -51,15 +52,16 @@ def approx_spend_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_heavy_campaigns(spark: SparkSession, base: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Campaigns holding at least `share` of their platform's report rows (readable dates only)."""
     facts = report_facts(_reports(spark, base)).where(F.col("data").isNotNull())
-    # One partially aggregated count per (platform, campaign), NULL campaign included;
-    # the platform totals are summed from it, so the reports are scanned once.
-    counts = facts.groupBy("plataforma", "campaign_id").agg(F.count(F.lit(1)).alias("rows"))
-    per_platform = counts.groupBy("plataforma").agg(F.sum("rows").alias("n"))
-    per_campaign = counts.where(F.col("campaign_id").isNotNull()).select(
-        "plataforma", "campaign_id", F.col("rows").cast("double").alias("estimated_rows")
+    # At most 1 / share campaigns can be that heavy; rows without a campaign take a place of their own.
+    most = int(1 / share) + 1
+    heavy = facts.groupBy("plataforma").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(campaign_id, {most}, {TRACKED})").alias("top")
+    )
+    return (
+        heavy.select("plataforma", "n", F.inline("top").alias("campaign_id", "found"))
+        .where(F.col("campaign_id").isNotNull())
+        .select("plataforma", "campaign_id", F.col("found").cast("double").alias("estimated_rows"), "n")
+        .withColumn("share", F.col("estimated_rows") / F.col("n"))
+        .where(F.col("share") >= share)
+        .drop("n")
     )
-    # per_platform has one row per platform (four at most).
-    joined = per_campaign.join(F.broadcast(per_platform), "plataforma")
-    return joined.select(
-        "plataforma", "campaign_id", "estimated_rows", (F.col("estimated_rows") / F.col("n")).alias("share")
-    ).where(F.col("share") >= share)

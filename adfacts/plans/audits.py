@@ -87,20 +87,22 @@ FROM ({REPORT_ROWS}) WHERE data IS NULL"""
 def creative_fanout_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per day: how much the campaign-level creative join multiplies LinkedIn rows and spend."""
     reports = _reports(spark, base)
-    daily = reports.linkedin
-    rows = with_match_count(daily, reports.creatives, LINKEDIN.column("campaign_id")).select(
-        role_expr(daily, LINKEDIN, "date").alias("data"),
-        role_expr(daily, LINKEDIN, "spend").alias("spend"),
-        F.col("matches"),
+    daily, key = reports.linkedin, LINKEDIN.column("campaign_id")
+    # One row per day and raw key first, so a hot campaign never reaches the join as rows.
+    per_key = (
+        daily.select(key, role_expr(daily, LINKEDIN, "date").alias("data"), role_expr(daily, LINKEDIN, "spend").alias("spend"))
+        .where(F.col("data").isNotNull())
+        .groupBy("data", key)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("spend").alias("spend"))
     )
     weight = F.greatest(F.col("matches"), F.lit(1))
     return (
-        rows.where(F.col("data").isNotNull())
+        with_match_count(per_key, reports.creatives, key)
         .groupBy("data")
         .agg(
-            F.count(F.lit(1)).alias("report_rows"),
-            F.sum(weight).cast("bigint").alias("published_rows"),
-            F.count(F.when(F.col("matches") >= 2, 1)).alias("inflated_rows"),
+            F.sum("n").alias("report_rows"),
+            F.sum(F.col("n") * weight).cast("bigint").alias("published_rows"),
+            F.sum(F.when(F.col("matches") >= 2, F.col("n")).otherwise(0)).alias("inflated_rows"),
             F.sum("spend").alias("reported_spend"),
             F.sum(F.col("spend") * weight).alias("published_spend"),
         )

@@ -102,7 +102,7 @@ class LoadSettings:
     def check(self) -> None:
         missing = [
             n
-            for n, v in (("bronze", self.bronze), ("target name", self.target.name), ("target location", self.target.location))
+            for n, v in (("bronze", self.bronze), ("target name", self.target.name))
             if not v
         ]
         if missing:
@@ -165,7 +165,11 @@ def _write_days(
 ) -> None:
     """Stage `rows`, then replace the given days, or the whole table when `days` is None."""
     path = fresh_path(spark, "stage")
-    staged = stage(spark, rows, path)
+    _publish(spark, table, path, stage(spark, rows, path), days)
+
+
+def _publish(spark: SparkSession, table: str, path: str, staged: DataFrame, days: Sequence[dt.date] | None) -> None:
+    """Put a complete stage in place, on record so that a later load can finish it."""
     record = (uuid.uuid4().hex, path, None if days is None else list(days))
     _note(spark, table, (*record, False))
     _replace(spark, table, staged, days)
@@ -200,6 +204,37 @@ def load_full(spark: SparkSession, reports: Reports, table: str, loaded_at: dt.d
     return LoadResult(FULL, None, loaded_at)
 
 
+def publish_audited(
+    spark: SparkSession, reports: Reports, table: str, report_path: str, loaded_at: dt.datetime | None = None
+) -> LoadResult:
+    """Rebuild all days, but publish only those that lose no platform.
+
+    A day fails when a platform has fewer staged rows than half its published ones; it
+    then keeps its published rows. The failing pairs of day and platform go to
+    `report_path` with both counts. The audit ends before anything is replaced.
+    """
+    require_table(spark, table)
+    finish_replacements(spark, table)
+    path = fresh_path(spark, "stage")
+    staged = stage(spark, silver_rows(reports, loaded_at), path)
+    sides = [
+        df.groupBy("data", "plataforma").agg(F.count(F.lit(1)).alias(name))
+        for df, name in ((staged, "staged_rows"), (read_table(spark, table), "published_rows"))
+    ]
+    counts = sides[0].join(sides[1], ["data", "plataforma"], "full").na.fill(0)
+    audited = counts.withColumn("failed", 2 * F.col("staged_rows") < F.col("published_rows"))
+    audited.where("failed").drop("failed").coalesce(1).write.mode("append").parquet(report_path)
+    # one row per calendar day
+    verdicts = audited.groupBy("data").agg(F.max("failed").alias("failed")).collect()
+    for row in verdicts:
+        if row["failed"]:
+            remove_stage(spark, f"{path}/data={row['data']}")
+    days = tuple(sorted(row["data"] for row in verdicts if not row["failed"]))
+    if days:
+        _publish(spark, table, path, spark.read.schema(SILVER_SCHEMA).parquet(path), days)
+    return LoadResult(REPROCESS, days, loaded_at)
+
+
 def backfill_days(
     spark: SparkSession, reports: Reports, table: str, first: dt.date, last: dt.date, loaded_at: dt.datetime | None = None
 ) -> LoadResult:

@@ -45,15 +45,15 @@ class TargetSchemaMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """Catalog name and storage folder of a published table."""
+    """Catalog name and storage folder of a published table; without a folder, the catalog places it."""
 
     name: str
-    location: str
+    location: str = ""
 
     @property
     def database(self) -> str | None:
-        parts = self.name.split(".")
-        return parts[-2] if len(parts) > 1 else None
+        """The name without its last part, so a catalog's name stays."""
+        return self.name.rpartition(".")[0] or None
 
 
 def _quote(name: str) -> str:
@@ -63,7 +63,7 @@ def _quote(name: str) -> str:
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the namespace when absent; `location` places its folder, else the warehouse default."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
 
 
 def ensure_table(spark: SparkSession, table: PublishedTable) -> None:
@@ -75,11 +75,12 @@ def ensure_table(spark: SparkSession, table: PublishedTable) -> None:
     """
     if table.database:
         ensure_database(spark, table.database)
+    where = f" LOCATION '{table.location}'" if table.location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(table.name)} ({ddl(SILVER_FIELDS)}) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{table.location}'"
+        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}){where}"
     )
-    if path_exists(spark, table.location):
+    if table.location and path_exists(spark, table.location):
         spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
 
 

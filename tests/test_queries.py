@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from adfacts.plans import audits, casts, conformed, loads, published, records
+from adfacts.plans import audits, campaigns, casts, conformed, loads, published, records
 from adfacts.streaming import reports as streams
 
 from compare import assert_same_bag
 
-MODULES = [casts, conformed, audits, records, published, loads]
+MODULES = [casts, conformed, audits, campaigns, records, published, loads]
 
 
 def _cases():
