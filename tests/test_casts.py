@@ -226,3 +226,9 @@ def test_name_normalization_laws():
     assert normalize_name_text(decomposed) == normalize_name_text(composed) == "ver\u00e3o campanha"
     assert normalize_name_text("  VER\u00c3O CAMPANHA\t\n") == "ver\u00e3o campanha"
     assert normalize_name_text(None) is None
+
+
+def test_long_from_decimal_keeps_every_digit(spark):
+    df = spark.sql("SELECT explode(array(9007199254740993.0BD, 2.5BD, -2.5BD, 99999999999999999999.0BD)) AS x")
+    got = [r[0] for r in df.select(safe_long("x", df.schema["x"].dataType)).collect()]
+    assert got == [9007199254740993, 3, -3, None]

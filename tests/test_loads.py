@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import time
@@ -359,3 +360,25 @@ def test_a_failed_replacement_is_finished_by_the_next_load(spark, bronze, loaded
     monkeypatch.undo()
     loads.reprocess_platform_day(spark, reports, loaded.name, day, META, T2)
     assert bag(read_table(spark, loaded.name).drop("data_atualizacao").collect()) == before
+
+
+def test_audited_days_keep_platforms_that_the_reports_lost(spark, bronze, loaded, scratch_dir):
+    reports = Reports.read(spark, bronze)
+    without_meta = dataclasses.replace(reports, meta=reports.meta.limit(0))
+    before = read_table(spark, loaded.name).collect()
+    failing = {r["data"] for r in before if r["plataforma"] == "Meta Ads"}
+    assert failing and failing != {r["data"] for r in before}
+    report = os.path.join(scratch_dir, "failed")
+    result = loads.publish_audited(spark, without_meta, loaded.name, report, T2)
+    after = read_table(spark, loaded.name).collect()
+    assert _bag(r for r in after if r["data"] in failing) == _bag(r for r in before if r["data"] in failing)
+    assert {r["data_atualizacao"] for r in after if r["data"] not in failing} == {T2.replace(tzinfo=None)}
+    assert set(result.days) == {r["data"] for r in before} - failing
+    pairs = {(r["data"], r["plataforma"], r["staged_rows"]) for r in spark.read.parquet(report).collect()}
+    assert pairs == {(day, "Meta Ads", 0) for day in failing}
+
+
+def test_target_named_with_its_catalog(spark, bronze):
+    table = PublishedTable(f"spark_catalog.named_{uuid.uuid4().hex[:12]}.facts")
+    loads.run(spark, LoadSettings(bronze, table, full_load="TRUE"), loaded_at=T1)
+    assert _published(read_table(spark, table.name)) == _bag(SILVER_ALL)
