@@ -1,7 +1,9 @@
 """Removal of runs of lines that an earlier document, or the same one, already holds.
 
 A run counts as repeated once it has MIN_WORDS words, however its lines are cut:
-one long line, or several short ones in the same order.
+one long line, or several short ones in the same order. MIN_WORDS is as short as
+whole header and footer lines get ("All rights reserved."); a single repeated word
+or pair of words is as likely part of the text, and stays.
 
 The lines of all documents form one sequence of line ids. Prefix doubling names
 the run of 2^k lines at every position from the names of its two halves, as in
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from adfacts.llm.tables import map_batches, read_table, saved
 from adfacts.llm.words import SPACE, row_chunks, span_hashes, spans
 
-MIN_WORDS = 10
+MIN_WORDS = 3
 
 LINES = "doc long, copy long, pos int, line long, ahead int, back int"
 

@@ -40,6 +40,13 @@ def test_equals_brute_force(spark, min_words):
     assert all(r.n_chars == len(r.text) for r in out)
 
 
+def test_short_headers_and_footers_between_unique_lines(spark):
+    head, foot = "News of the day from the whole valley", "All rights reserved."
+    rows = [(i, f"{head}\nstory {i} has its own words\nYes.\nand number {i} ends\n{foot}", None, None) for i in range(4)]
+    out = without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {0: rows[0][1]} | {i: f"story {i} has its own words\nYes.\nand number {i} ends" for i in range(1, 4)}
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {i} of a long text" for i in range(3000))
     rows = [(1, None), (2, ""), (3, "one two three four"), (3, "one two three four"), (None, "one two three four"), (4, long), (5, long), (6, "one two\nthree four\n")]
