@@ -10,14 +10,17 @@
 
 At a similarity of 0.75 a pair shares none of the 21 bands with a probability of
 1 in 100,000. No bucket or group meets whole in one task once it has more than
-`part` rows: it is dealt into random parts, anew for every band and round. Groups
-that large are verified in further rounds until one finds nothing new. Then the few
-documents still outside the main component of their group are compared with all of
-it, part by part, so that no link is missed.
+`part` rows. A bucket that large, as of a passage that many unlike texts hold, is
+first split by the size of the sets: linked sets differ little in size. What is
+still too large is dealt into random parts, as are groups, which are verified in
+further rounds until one finds nothing new. Then the documents still outside the
+main component of their bucket or group are compared with all of it, part by part,
+so that no link is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -153,8 +156,11 @@ def _parts(df: DataFrame, keys: list[str], seed, part: int, *columns: str) -> Da
     return df.repartition(*keys, "part").sortWithinPartitions(*keys, "part")
 
 
-def _tiles(rows: DataFrame, linked: DataFrame, part: int) -> DataFrame:
-    """Rows (group, part, doc_id, text) in which every document outside its group's main component meets the whole group."""
+def _tiles(rows: DataFrame, linked: DataFrame, part: int, content: str) -> DataFrame:
+    """Rows (group, part, doc_id, `content`) in which every document outside its group's main component meets the whole group.
+
+    `rows` has the columns group, doc_id, n (the group's size) and the one named by `content`.
+    """
     linked = linked.withColumnRenamed("node", "doc_id")
     placed = rows.select("group", "doc_id", "n").join(linked, "doc_id", "left")
     placed = saved(placed.withColumn("root", F.coalesce("root", "doc_id")))
@@ -167,11 +173,43 @@ def _tiles(rows: DataFrame, linked: DataFrame, part: int) -> DataFrame:
     parts = F.transform(all_columns, lambda j: row * columns_of + j)
     meeting = F.transform(all_rows, lambda i: i * columns_of + column)
     parts = F.when(F.col("root") == F.col("main"), parts).otherwise(F.array_union(parts, meeting))
-    placed = placed.join(main.where("astray > 0"), "group").select("doc_id", F.explode(parts).alias("part"))
-    tiles = placed.join(rows.select("doc_id", "group", "text"), "doc_id").select("group", "part", "doc_id", "text")
+    placed = placed.join(main.where("astray > 0"), "group").select("group", "doc_id", F.explode(parts).alias("part"))
+    tiles = placed.join(rows.select("group", "doc_id", content), ["group", "doc_id"]).select("group", "part", "doc_id", content)
     return tiles.repartition("group", "part").sortWithinPartitions("group", "part")
 
 
+def _by_size(crowded: DataFrame, similarity: int) -> DataFrame:
+    """Buckets (group, n_shingles, doc_id) split into overlapping ranges of n_shingles: rows (group, doc_id, n).
+
+    A range is two steps wide and a linked pair at most one step apart, so that it shares a range.
+    """
+    step = F.floor(F.log("n_shingles") / (math.log(100 / similarity) + 1e-9))
+    ranges = crowded.select("doc_id", "group", F.explode(F.array(step, step + 1)).alias("range"))
+    ranges = ranges.select("doc_id", F.xxhash64("group", "range").alias("group"))
+    return ranges.join(ranges.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "group")
+
+
+def candidates(signed: DataFrame, similarity: int, part: int) -> DataFrame:
+    """Groups (node, root) of documents that may be linked, from rows (doc_id, n_shingles, signature, bands)."""
+    keys = signed.select("doc_id", "n_shingles", F.explode("bands").alias("group"))
+    busy = saved(keys.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"))
+    signatures = signed.select("doc_id", "signature")
+
+    def stars(buckets: DataFrame) -> DataFrame:
+        met = buckets.join(signatures, "doc_id")
+        return _parts(met, ["group"], 0, part, "signature").transform(map_batches, _meet, STAR)
+
+    alike = stars(keys.join(busy.where(F.col("n") <= part), "group"))
+    crowds = busy.where(F.col("n") > part)
+    if not crowds.limit(1).count():
+        return components(alike)
+    ranges = saved(_by_size(keys.join(crowds, "group"), similarity))
+    groups = components(alike.union(stars(ranges)))
+    crowded = ranges.where(F.col("n") > part).join(signatures, "doc_id")
+    rest = _tiles(crowded, groups, part, "signature").transform(map_batches, _meet, STAR)
+    return components(groups.union(rest))
+
+
 def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part: int = PART) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `documents`.
 
@@ -184,14 +222,8 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
     signed = saved(documents.select(F.col("doc_id").cast("long"), F.col("text")).transform(map_batches, _sign(k), SIGNED))
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
     classed = signed.join(classes.where("class is not null"), ["set_a", "set_b"])
-    heads = classed.where("doc_id = class").select("doc_id", "signature", "bands").dropDuplicates(["doc_id"])
-    heads = saved(heads)
-
-    keys = heads.select("doc_id", F.explode("bands").alias("key"))
-    busy = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = keys.join(busy, "key").join(heads.select("doc_id", "signature"), "doc_id")
-    groups = components(_parts(met, ["key"], 0, part, "signature").transform(map_batches, _meet, STAR))
-
+    heads = classed.where("doc_id = class").select("doc_id", "n_shingles", "signature", "bands").dropDuplicates(["doc_id"])
+    groups = candidates(saved(heads), similarity, part)
     groups = saved(groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "group"))
     sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(groups, "doc_id").join(sizes, "group")
@@ -209,7 +241,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, similarity: int = 75, part
             seed += 1
             linked = components(linked.union(links(large, seed)))
             hung, before = linked.count(), hung
-        rest = _tiles(large, linked, part).transform(map_batches, _verify(k, similarity), STAR)
+        rest = _tiles(large, linked, part, "text").transform(map_batches, _verify(k, similarity), STAR)
         linked = components(linked.union(rest))
     component = F.coalesce("root", "doc_id")
     return signed.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from adfacts.llm.components import components
-from adfacts.llm.near_duplicates import near_duplicates
+from adfacts.llm.near_duplicates import candidates, near_duplicates
 from adfacts.llm.shingles import super_minhash
 
 SCHEMA = "doc_id long, text string, class string"
@@ -57,6 +57,16 @@ def test_groups_larger_than_a_part(spark):
     assert {r.doc_id: r.component_id for r in out} == brute(rows)
 
 
+def test_pairs_in_a_crowded_bucket_meet(spark):
+    draw, rows = np.random.default_rng(5), []
+    for pair in range(60):
+        signature = draw.integers(0, 2**32, 63, dtype=np.uint32).tobytes()
+        rows += [(2 * pair, 75 + pair, signature, [1]), (2 * pair + 1, (75 + pair) * 4 // 3, signature, [1])]
+    signed = spark.createDataFrame(rows, "doc_id long, n_shingles long, signature binary, bands array<long>")
+    found = {r.node: r.root for r in candidates(signed, 75, 10).collect()}
+    assert found == {2 * pair + 1: 2 * pair for pair in range(60)}
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     rows = [(5, None), (6, " \n"), (7, "One two"), (3, "one\ttwo"), (3, "one\ttwo"), (8, "one two three"), (None, "one two"), (9, long), (10, long + " x")]
