@@ -23,7 +23,9 @@ from adfacts.llm.tables import map_batches
 
 RECORDS = "record_id string, warc_type string, refers_to string, target_uri string, record binary"
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)")
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\Z)")
+# A head may lack its end tag; the body's start ends it too. Without either, only the elements in HIDDEN go.
+HEAD = re.compile(r"(?is)<head(?=[\s>/])(?:(?!<head[\s>/]).)*?(?:</head\s*>|(?=<body[\s>/]))")
 BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre)\b[^>]*>")
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
@@ -58,7 +60,7 @@ def parse(record: bytes) -> tuple[dict[str, str], bytes]:
 
 def plain_text(page: str) -> str:
     """The visible text of a page, one line a block; text that is no well-formed markup stays as it is."""
-    text = TAG.sub(" ", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
+    text = TAG.sub(" ", BREAKS.sub("\n", HEAD.sub(" ", HIDDEN.sub(" ", page))))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 

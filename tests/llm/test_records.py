@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from adfacts.llm.quotes import reply_ordered
-from adfacts.llm.warc import build, derivatives, digest, parse
+from adfacts.llm.warc import build, derivatives, digest, parse, plain_text
 
 PAGE = """<html><head><title>A &amp; B</title><script>var x = "<p>no</p>";</script></head>
 <body><p>One <b>two</b></p><!-- gone --><ul><li>three</li></ul>5 &lt; 6 <a href='/next'>on</a><script>open"""
@@ -29,6 +29,13 @@ def test_derived_records(spark):
     assert parsed[3][1] == b""
 
 
+def test_head_without_end_tag():
+    head = "<html><head><title>T</title><style>p {}</style><script>'<body>'</script>"
+    assert plain_text(f"{head}<body><p>All the text</p>") == "All the text"
+    assert plain_text(f"{head}<p>All the text</p>") == "All the text"
+    assert plain_text(f"{head}x</head><header>All</header> the text") == "All\nthe text"
+
+
 def test_reply_order(spark):
     schema = "conv_id long, turn long, role string, text string, thread string"
     rows = [
