@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|articl
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"(?i)charset=[\"']?([\w-]+)")
 
 
@@ -65,6 +67,57 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def unchunked(body: bytes) -> bytes:
+    """The body without its chunk sizes, as far as it goes; one that is not in chunks stays as it is."""
+    out, at = [], 0
+    while at < len(body):
+        size = CHUNK.match(body, at)
+        if not size:
+            return b"".join(out) if body[at:].strip(b"0123456789abcdefABCDEF\r") == b"" and out else body
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            break
+        if body[end : end + 2] not in (b"\r\n", b"\r", b""):
+            return body
+        out.append(body[size.end() : end])
+        at = end + 2
+    return b"".join(out)
+
+
+def inflated(body: bytes, wbits: int) -> bytes:
+    """The decompressed body, of a damaged one what comes before the damage; one that is not compressed stays as it is."""
+    out, at, stream = [], 0, zlib.decompressobj(wbits)
+    try:
+        while at < len(body):
+            piece = body[at : at + 4096]
+            out.append(stream.decompress(piece))
+            at += len(piece) - len(stream.unused_data)
+            if stream.eof:
+                stream = zlib.decompressobj(wbits)
+    except zlib.error:
+        if not any(out):
+            return body
+    return b"".join(out)
+
+
+def decoded(body: bytes, http: dict[str, str]) -> bytes:
+    """The body without the codings that its HTTP headers name, the last one first.
+
+    Archives may store a body decoded and keep its headers, so each coding is
+    undone only where it is found. Codings other than chunked, gzip and deflate stay.
+    """
+    named = ",".join(http.get(name, "") for name in ("content-encoding", "transfer-encoding"))
+    for coding in reversed([x.strip().lower() for x in named.split(",")]):
+        if coding == "chunked":
+            body = unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            body = inflated(body, 31)
+        elif coding == "deflate":  # with a zlib header, as the standard asks, or without
+            headed = len(body) > 1 and body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0
+            body = inflated(body, 15 if headed else -15)
+    return body
+
+
 def derive(record: bytes) -> Iterator[tuple[str, str, str, str | None, bytes]]:
     """The two records that follow from a response; none from records of other types."""
     source, block = parse(record)
@@ -74,10 +127,11 @@ def derive(record: bytes) -> Iterator[tuple[str, str, str, str | None, bytes]]:
     status, _, lines = head.decode("latin-1").partition("\n")
     http = fields(lines)
     charset = CHARSET.search(http.get("content-type", ""))
+    content = decoded(body, http)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     refers = source.get("warc-record-id") or f"<urn:{digest(record)}>"
     title = TITLE.search(page)
     links = [html.unescape(next(filter(None, link), "")) for link in LINK.findall(page)]

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
+import pytest
+
 from adfacts.llm.quotes import reply_ordered
-from adfacts.llm.warc import build, derivatives, digest, parse, plain_text
+from adfacts.llm.warc import build, decoded, derivatives, derive, digest, parse, plain_text
 
 PAGE = """<html><head><title>A &amp; B</title><script>var x = "<p>no</p>";</script></head>
 <body><p>One <b>two</b></p><!-- gone --><ul><li>three</li></ul>5 &lt; 6 <a href='/next'>on</a><script>open"""
@@ -36,6 +41,38 @@ def test_head_without_end_tag():
     assert plain_text(f"{head}x</head><header>All</header> the text") == "All\nthe text"
 
 
+def in_chunks(body: bytes) -> bytes:
+    parts = [body[i : i + 40] for i in range(0, len(body), 40)]
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in parts) + b"0\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    "codings, body",
+    [
+        ("Transfer-Encoding: chunked", in_chunks(PAGE.encode())),
+        ("Content-Encoding: gzip", gzip.compress(PAGE[:50].encode()) + gzip.compress(PAGE[50:].encode())),
+        ("Content-Encoding: deflate", zlib.compress(PAGE.encode())),
+        ("Content-Encoding: deflate", zlib.compress(PAGE.encode(), wbits=-15)),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", in_chunks(gzip.compress(PAGE.encode()))),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", PAGE.encode()),
+        ("Content-Encoding: deflate", PAGE.encode()),
+    ],
+)
+def test_bodies_stored_as_sent(codings, body):
+    block = f"HTTP/1.1 200 OK\r\n{codings}\r\n\r\n".encode() + body
+    described, text = (parse(row[4]) for row in derive(build({"WARC-Type": "response"}, block)))
+    assert text[1].decode() == "One two\nthree\n5 < 6 on"
+    assert b"title: A & B\r\n" in described[1] and b"outlink: /next\r\n" in described[1]
+    assert text[0]["warc-source-payload-digest"] == digest(body)
+
+
+def test_body_cut_short():
+    text = " ".join(map(str, range(5000))).encode()
+    whole = gzip.compress(text)
+    assert len(decoded(whole[:-3000], {"content-encoding": "gzip"})) > 5000
+    assert decoded(in_chunks(text)[:-30], {"transfer-encoding": "chunked"}) in text
+
+
 def test_reply_order(spark):
     schema = "conv_id long, turn long, role string, text string, thread string"
     rows = [
