@@ -9,7 +9,7 @@ sort-merge joins; adaptive execution splits a hot campaign's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfacts.functions.casts import safe_long
@@ -17,8 +17,9 @@ from adfacts.functions.casts import safe_long
 CAMPAIGN_KEY = "campaign_key"
 
 
-def _creative_side(creatives: DataFrame) -> DataFrame:
+def _creative_side(creatives: DataFrame, *more: str) -> DataFrame:
     return creatives.select(
+        *more,
         F.col("campaign_id").alias("_creative_campaign"),
         F.col("id").alias("creative_id"),
         F.col("name").alias("creative_name"),
@@ -43,6 +44,29 @@ def join_creatives(daily: DataFrame, creatives: DataFrame, key_column: str) -> D
     return joined.drop("_creative_campaign")
 
 
+def creative_states(versions: DataFrame) -> DataFrame:
+    """The creatives by day, from their change log: one row per creative and span of days on which nothing changed.
+
+    The last change of a day counts for the whole day. `until` is the first day after the span, NULL for
+    the current state. Days before a creation and after a deletion have no row.
+    """
+    state = F.struct("campaign_id", "name", "intended_status", "deleted")
+    days = versions.groupBy("id", F.to_date("modified_at").alias("since")).agg(
+        F.max_by(state, F.struct("modified_at", "version_id")).alias("state")
+    )
+    until = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    return days.withColumn("until", until).where("not state.deleted").select("id", "state.*", "since", "until").drop("deleted")
+
+
+def join_dated_creatives(daily: DataFrame, states: DataFrame, key_column: str, day_column: str) -> DataFrame:
+    """`join_creatives` with the creatives that a row's campaign had on the row's day."""
+    keyed = with_campaign_key(daily, key_column)
+    side = _creative_side(states, "since", "until")
+    on_day = (side["since"] <= keyed[day_column]) & (side["until"].isNull() | (keyed[day_column] < side["until"]))
+    joined = keyed.join(side, (keyed[CAMPAIGN_KEY] == side["_creative_campaign"]) & on_day, "left")
+    return joined.drop("_creative_campaign", "since", "until")
+
+
 def creatives_per_campaign(creatives: DataFrame) -> DataFrame:
     """(campaign_id, creatives): how many creatives each campaign has."""
     return (

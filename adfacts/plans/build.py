@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfacts.functions.casts import date_spellings
+from adfacts.functions.dates import repaired_date
 from adfacts.operators.conform import conform, conform_linkedin, conform_linkedin_rows, role_expr, union_platforms
+from adfacts.operators.creatives import creative_states, join_dated_creatives
 from adfacts.operators.silver import for_days, to_silver, with_valid_date
 from adfacts.schemas import INGESTED_AT, RECORD_ID
 from adfacts.sources.bronze import Reports
@@ -76,6 +78,41 @@ def silver_rows(
     return to_silver(conformed_reports(reports, days=days, valid_only=True, platforms=platforms), loaded_at)
 
 
+def unreadable_dates(raw: DataFrame, platform: Platform) -> DataFrame:
+    """(plataforma, record_id, raw_date, ingested_at, data) of rows whose date fails the rule; `data` is its repair, if any."""
+    text = F.col(platform.column("date"))
+    bad = raw.where(role_expr(raw, platform, "date").isNull())
+    return bad.select(
+        F.lit(platform.label).alias("plataforma"),
+        F.col(RECORD_ID).alias("record_id"),
+        text.cast("string").alias("raw_date"),
+        F.col(INGESTED_AT).alias("ingested_at"),
+        repaired_date(text.cast("string")).alias("data"),
+    )
+
+
+def reports_with_repaired_dates(reports: Reports) -> Reports:
+    """The reports with every repairable date text in the form that the date rule reads; other dates stay as they are."""
+
+    def mended(raw: DataFrame, platform: Platform) -> DataFrame:
+        name = platform.column("date")
+        if not isinstance(raw.schema[name].dataType, T.StringType):
+            return raw
+        repaired = repaired_date(F.col(name)).cast("string")
+        return raw.withColumn(name, F.when(role_expr(raw, platform, "date").isNull(), repaired).otherwise(F.col(name)))
+
+    return Reports(creatives=reports.creatives, **{p.key: mended(raw, p) for p, raw in reports.items()})
+
+
+def silver_rows_with_dated_creatives(reports: Reports, versions: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
+    """Published rows of every readable day; LinkedIn rows have the creatives of their own day (see `creative_states`)."""
+    raw = reports.report(LINKEDIN)
+    dated = raw.withColumn("report_day", role_expr(raw, LINKEDIN, "date")).where("report_day is not null")
+    joined = join_dated_creatives(dated, creative_states(versions), LINKEDIN.column("campaign_id"), "report_day")
+    linkedin = to_silver(conform(joined, LINKEDIN.with_creatives()), loaded_at)
+    return silver_rows(reports, loaded_at, platforms=[p for p in PLATFORMS if p is not LINKEDIN]).unionByName(linkedin)
+
+
 def report_facts(reports: Reports, platforms: Iterable[Platform] = PLATFORMS) -> DataFrame:
     """Each raw report row once (no creatives), with its landing metadata and cast metrics.
 

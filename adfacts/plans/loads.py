@@ -16,6 +16,7 @@ once per creative of its campaign; rows with unreadable dates never load.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -27,20 +28,28 @@ from pyspark.sql import functions as F
 from adfacts.functions.casts import WHITESPACE_CHARS
 from adfacts.operators.conform import role_expr, union_platforms
 from adfacts.operators.silver import timestamp_literal
-from adfacts.plans.build import silver_rows
+from adfacts.plans.build import (
+    reports_with_repaired_dates,
+    silver_rows,
+    silver_rows_with_dated_creatives,
+    unreadable_dates,
+)
 from adfacts.schemas import INGESTED_AT, SILVER_COLUMNS, SILVER_SCHEMA
 from adfacts.session import configure, fresh_path, work_path
 from adfacts.sinks.table import (
     PublishedTable,
     path_exists,
     ensure_table,
+    matching_paths,
     read_table,
+    read_text,
     remove_stage,
     replace_all,
     replace_day,
     replace_days,
     require_table,
     stage,
+    write_text,
 )
 from adfacts.sources.bronze import Reports, read_load_requests
 from adfacts.sources.platforms import Platform
@@ -125,15 +134,6 @@ def _utc_today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-REPLACEMENTS = "id string, stage string, days array<date>, done boolean"
-
-
-def _note(spark: SparkSession, table: str, record: tuple) -> None:
-    spark.createDataFrame([record], REPLACEMENTS).coalesce(1).write.mode("append").parquet(
-        work_path(spark, "replacements", table)
-    )
-
-
 def _replace(spark: SparkSession, table: str, staged: DataFrame, days: Sequence[dt.date] | None) -> None:
     if days is None:
         replace_all(spark, table, staged)
@@ -148,16 +148,17 @@ def finish_replacements(spark: SparkSession, table: str) -> None:
 
     Such a load may have emptied the days it was replacing, and its stage may hold
     the only copy of rows it meant to keep. Doing a replacement again changes nothing.
+    Every write calls this first, so an old stage never replaces newer rows.
     """
     notes = work_path(spark, "replacements", table)
-    if not path_exists(spark, notes):
-        return
-    records = spark.read.schema(REPLACEMENTS).parquet(notes).collect()
-    done = {r["id"] for r in records if r["done"]}
-    for r in records:
-        if r["id"] not in done:
-            _replace(spark, table, spark.read.schema(SILVER_SCHEMA).parquet(r["stage"]), r["days"])
-            _note(spark, table, (r["id"], r["stage"], r["days"], True))
+    found = matching_paths(spark, f"{notes}/*")
+    done = {path.removesuffix(".done") for path in found if path.endswith(".done")}
+    for path in sorted(set(found) - done):
+        if path.endswith(".json"):
+            note = json.loads(read_text(spark, path))
+            days = note["days"] and [dt.date.fromisoformat(day) for day in note["days"]]
+            _replace(spark, table, spark.read.schema(SILVER_SCHEMA).parquet(note["stage"]), days)
+            write_text(spark, f"{path}.done", "")
 
 
 def _write_days(
@@ -170,10 +171,12 @@ def _write_days(
 
 def _publish(spark: SparkSession, table: str, path: str, staged: DataFrame, days: Sequence[dt.date] | None) -> None:
     """Put a complete stage in place, on record so that a later load can finish it."""
-    record = (uuid.uuid4().hex, path, None if days is None else list(days))
-    _note(spark, table, (*record, False))
+    finish_replacements(spark, table)
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    note = work_path(spark, "replacements", table, f"{started}-{uuid.uuid4().hex}.json")
+    write_text(spark, note, json.dumps({"stage": path, "days": days and [day.isoformat() for day in days]}))
     _replace(spark, table, staged, days)
-    _note(spark, table, (*record, True))
+    write_text(spark, f"{note}.done", "")
     remove_stage(spark, path)
 
 
@@ -204,6 +207,40 @@ def load_full(spark: SparkSession, reports: Reports, table: str, loaded_at: dt.d
     return LoadResult(FULL, None, loaded_at)
 
 
+def load_with_repaired_dates(
+    spark: SparkSession, reports: Reports, table: str, report_path: str, loaded_at: dt.datetime | None = None
+) -> LoadResult:
+    """Full load that also takes rows whose date text fails the date rule but still names one day.
+
+    `report_path` must be a new folder for each run. Its `repairs` hold the raw text and the day of every repaired row, its
+    `quarantine` the rows that stay unreadable and do not load. Both are written before the
+    table is replaced.
+    """
+    require_table(spark, table)
+    finish_replacements(spark, table)
+    path = fresh_path(spark, "stage")
+    staged = stage(spark, silver_rows(reports_with_repaired_dates(reports), loaded_at), path)
+    bad = union_platforms(*[unreadable_dates(report, platform) for platform, report in reports.items()])
+    repaired = F.col("data").isNotNull()
+    bad.where(repaired).select("plataforma", "record_id", "raw_date", "data").write.parquet(f"{report_path}/repairs")
+    bad.where(~repaired).drop("data").write.parquet(f"{report_path}/quarantine")
+    _publish(spark, table, path, staged, None)
+    return LoadResult(FULL, None, loaded_at)
+
+
+def load_with_dated_creatives(
+    spark: SparkSession, reports: Reports, versions: DataFrame, table: str, loaded_at: dt.datetime | None = None
+) -> LoadResult:
+    """Full load in which LinkedIn rows get the creatives that their campaign had on the day, not those it has now.
+
+    `versions` is the change log of the creatives.
+    """
+    require_table(spark, table)
+    finish_replacements(spark, table)
+    _write_days(spark, table, silver_rows_with_dated_creatives(reports, versions, loaded_at), None)
+    return LoadResult(FULL, None, loaded_at)
+
+
 def publish_audited(
     spark: SparkSession, reports: Reports, table: str, report_path: str, loaded_at: dt.datetime | None = None
 ) -> LoadResult:
@@ -272,9 +309,9 @@ def run(
     settings.check()
     resolve_mode(settings.full_load, settings.reprocess_date, run_date or _utc_today())
     configure(spark)
-    Reports.read(spark, settings.bronze)
+    reports = Reports.read(spark, settings.bronze)
     ensure_table(spark, settings.target)
-    return load(spark, settings, run_date, loaded_at)
+    return load(spark, settings, run_date, loaded_at, reports)
 
 
 def load(
@@ -282,12 +319,16 @@ def load(
     settings: LoadSettings,
     run_date: dt.date | None = None,
     loaded_at: dt.datetime | None = None,
+    reports: Reports | None = None,
 ) -> LoadResult:
-    """The one load that the settings ask for, into a target that must exist; nothing is created."""
+    """The one load that the settings ask for, into a target that must exist; nothing is created.
+
+    `reports` are those of the settings, if they have been read already.
+    """
     settings.check()
     plan = resolve_mode(settings.full_load, settings.reprocess_date, run_date or _utc_today())
     configure(spark)
-    reports = Reports.read(spark, settings.bronze)
+    reports = reports or Reports.read(spark, settings.bronze)
     if plan.mode == FULL:
         return load_full(spark, reports, settings.target.name, loaded_at)
     result = load_day(spark, reports, settings.target.name, plan.day, loaded_at)
@@ -453,6 +494,7 @@ def replay_requests(spark: SparkSession, reports: Reports, table: str, requests:
     instead of re-reading the reports once per request.
     """
     require_table(spark, table)
+    finish_replacements(spark, table)
     full_at, day_stamp = net_effect(requests)
     if full_at is None and not day_stamp:
         return LoadResult(DAILY, (), None)

@@ -219,6 +219,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, without a Spark job."""
+    fs, hpath = _file_system(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, by listing folders."""
     fs, hpath = _file_system(spark, pattern)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adfacts.schemas import CREATIVES_SCHEMA, LOAD_REQUESTS_SCHEMA, SILVER_SCHEMA
 from adfacts.sources.platforms import (
     CREATIVES_TABLE,
+    CREATIVE_VERSIONS_TABLE,
     GOOGLE,
     LINKEDIN,
     LOAD_REQUESTS_TABLE,
@@ -47,6 +48,12 @@ def read_creatives(spark: SparkSession, base: str) -> DataFrame:
     return _declared(spark, base, CREATIVES_TABLE, CREATIVES_SCHEMA.names)
 
 
+def read_creative_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The change log of the LinkedIn creatives."""
+    names = ["version_id", "id", "name", "intended_status", "campaign_id", "deleted", "modified_at"]
+    return _declared(spark, base, CREATIVE_VERSIONS_TABLE, names)
+
+
 def read_published(spark: SparkSession, base: str, table: str = PUBLISHED_TABLE) -> DataFrame:
     """A published-layout table stored as Parquet files (ten columns, in order)."""
     return spark.read.schema(SILVER_SCHEMA).parquet(table_path(base, table))

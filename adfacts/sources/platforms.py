@@ -149,5 +149,6 @@ MICROSOFT = Platform(
 PLATFORMS = (GOOGLE, LINKEDIN, META, MICROSOFT)
 PLATFORM_LABELS = tuple(p.label for p in PLATFORMS)
 CREATIVES_TABLE = "linkedinads_creatives"
+CREATIVE_VERSIONS_TABLE = "linkedinads_creative_versions"
 PUBLISHED_TABLE = "ad_facts_current"
 LOAD_REQUESTS_TABLE = "load_requests"

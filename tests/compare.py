@@ -12,6 +12,7 @@ REPORT_TABLES = [
     "googleads_adperformance",
     "linkedinads_ad_analytics_daily",
     "linkedinads_creatives",
+    "linkedinads_creative_versions",
     "metaads_reports",
     "microsoftads_ad",
     "ad_facts_current",

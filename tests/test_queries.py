@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from adfacts.plans import audits, campaigns, casts, conformed, loads, published, records
+from adfacts.plans import audits, budgets, campaigns, casts, changes, conformed, loads, published, records
+from adfacts.streaming import budgets as alerts
 from adfacts.streaming import reports as streams
 
 from compare import assert_same_bag
 
-MODULES = [casts, conformed, audits, campaigns, records, published, loads]
+MODULES = [casts, conformed, audits, budgets, campaigns, changes, records, published, loads]
 
 
 def _cases():
@@ -34,11 +35,14 @@ def test_job_matches_reference_sql(spark, request, folder, module, job, sql_name
         (streams.stream_quarantine_bad_dates, streams.STREAM_QUARANTINE_BAD_DATES_SQL),
         (streams.stream_daily_platform_totals, streams.STREAM_DAILY_PLATFORM_TOTALS_SQL),
         (streams.stream_late_day_triggers, streams.STREAM_LATE_DAY_TRIGGERS_SQL),
+        (alerts.stream_budget_alerts, alerts.STREAM_BUDGET_ALERTS_SQL),
     ],
-    ids=["quarantine", "daily_totals", "late_days"],
+    ids=["quarantine", "daily_totals", "late_days", "budget_alerts"],
 )
-def test_stream_final_result_matches_reference_sql(spark, odd, job, sql):
-    assert_same_bag(job(spark, odd), sql, odd)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_final_result_matches_reference_sql(spark, request, folder, job, sql):
+    base = request.getfixturevalue(folder)
+    assert_same_bag(job(spark, base), sql, base)
 
 
 def test_name_variants_groups_spellings(spark, odd):
