@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfacts.plans import audits, loads
-from adfacts.plans.build import conformed_reports, silver_rows
+from adfacts.functions.dates import repaired_date
+from adfacts.plans.build import conformed_reports, silver_rows, silver_rows_with_dated_creatives
 from adfacts.plans.loads import InvalidRequest, LoadSettings, Request
 from adfacts.sinks.table import PublishedTable, TargetTableMissing, ensure_table, read_table
 from adfacts.sources.bronze import Reports
@@ -362,6 +363,75 @@ def test_a_failed_replacement_is_finished_by_the_next_load(spark, bronze, loaded
     assert bag(read_table(spark, loaded.name).drop("data_atualizacao").collect()) == before
 
 
+def test_a_replay_after_a_failed_replacement_stays(spark, bronze, loaded, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "replace_all", fail)
+        with pytest.raises(RuntimeError):
+            loads.run(spark, LoadSettings(bronze, loaded, full_load="TRUE"), loaded_at=T1)
+    request = Request(1, T2, dt.date(2024, 1, 17), "TRUE", None)
+    loads.replay_requests(spark, Reports.read(spark, bronze), loaded.name, [request])
+    day = LoadSettings(bronze, loaded, reprocess_date="2024-01-14")
+    loads.run(spark, day, loaded_at=T1)
+    stamps = read_table(spark, loaded.name).select("data", F.unix_timestamp("data_atualizacao").alias("t")).distinct().collect()
+    assert {(r.data == dt.date(2024, 1, 14), r.t) for r in stamps} == {(True, T1.timestamp()), (False, T2.timestamp())}
+
+
+def test_repaired_dates_load_with_a_log(spark, bronze, loaded, scratch_dir):
+    report = os.path.join(scratch_dir, "dates")
+    loads.load_with_repaired_dates(spark, Reports.read(spark, bronze), loaded.name, report, T2)
+    repairs = {(r.record_id, r.raw_date, r.data) for r in spark.read.parquet(f"{report}/repairs").collect()}
+    assert repairs == {("g5", "15/01/2024", dt.date(2024, 1, 15)), ("m3", "2024-01-15 10:00:00", dt.date(2024, 1, 15))}
+    assert [r.record_id for r in spark.read.parquet(f"{report}/quarantine").collect()] == ["m2"]
+    assert read_table(spark, loaded.name).count() == len(SILVER_ALL) + 2
+
+
+@pytest.mark.parametrize(
+    "text,day",
+    [
+        (" 2024-1-5\t", "2024-01-05"),
+        ("2024-01-15T23:59:59Z", "2024-01-15"),
+        ("2024-01-15 24:00:00", None),
+        ("2024-01-15  10:00:00", None),
+        ("20240229", "2024-02-29"),
+        ("20230229", None),
+        ("13/1/2024", "2024-01-13"),
+        ("1/13/2024", "2024-01-13"),
+        ("05/02/2024", None),
+        ("3/3/2024", "2024-03-03"),
+        ("31/31/2024", None),
+        ("2024-01", None),
+        ("", None),
+        (None, None),
+    ],
+)
+def test_dates_are_repaired_only_if_they_name_one_day(spark, text, day):
+    row = spark.createDataFrame([(text,)], "x string").select(repaired_date(F.col("x")).cast("string")).first()
+    assert row[0] == day
+
+
+def test_creatives_of_their_own_day(spark, bronze):
+    # made-up change log of one campaign's creatives
+    at = lambda day, hour=12: dt.datetime(2024, 1, day, hour, tzinfo=UTC)
+    log = [
+        (1, 7, "Old", "ACTIVE", 10, False, at(10)),
+        (2, 7, "Noon", "ACTIVE", 10, False, at(15)),
+        (3, 7, "New", "PAUSED", 10, False, at(15)),
+        (4, 7, "Late", "ACTIVE", 10, False, at(16, 0)),
+        (5, 8, "Gone", "ACTIVE", 10, False, at(11)),
+        (6, 8, None, None, None, True, at(15, 23)),
+        (7, 9, "Moved", "ACTIVE", 11, False, at(14)),
+    ]
+    versions = spark.createDataFrame(
+        log, "version_id long, id long, name string, intended_status string, campaign_id long, deleted boolean, modified_at timestamp"
+    )
+    rows = silver_rows_with_dated_creatives(Reports.read(spark, bronze), versions, T1).where("plataforma = 'LinkedIn Ads'")
+    found = {(r.campanha, r.anuncio) for r in rows.where("data = '2024-01-15'").collect()}
+    assert found == {("Leads", "New"), ("Bare", "Moved"), ("BadKey", None), ("Padded", None)}
+
+
 def test_audited_days_keep_platforms_that_the_reports_lost(spark, bronze, loaded, scratch_dir):
     reports = Reports.read(spark, bronze)
     without_meta = dataclasses.replace(reports, meta=reports.meta.limit(0))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from adfacts.plans import audits, budgets, campaigns, casts, changes, conformed, loads, published, records
+from adfacts.plans import audits, budgets, campaigns, casts, changes, conformed, loads, names, published, records
 from adfacts.streaming import budgets as alerts
 from adfacts.streaming import reports as streams
 
 from compare import assert_same_bag
 
-MODULES = [casts, conformed, audits, budgets, campaigns, changes, records, published, loads]
+MODULES = [casts, conformed, audits, budgets, campaigns, changes, names, records, published, loads]
 
 
 def _cases():
