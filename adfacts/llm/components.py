@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adfacts.llm.tables import map_batches, saved
 
 STAR = "node long, root long"
+SMALL = 1 << 20
 
 
 def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,13 +50,22 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield star_batch(*(np.asarray(batch.column(i)) for i in (0, 1)))
 
 
+def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [[np.asarray(batch.column(i)) for i in (0, 1)] for batch in batches]
+    if ends:
+        yield star_batch(*map(np.concatenate, zip(*ends)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of `links` but the roots; root is the least node reachable.
 
     `links` has two non-null long columns. A link of a node with itself says
-    nothing; repeated links count once.
+    nothing; repeated links count once. Up to SMALL links are solved by one task, more
+    of them in rounds.
     """
     stars = saved(links.transform(map_batches, _contract, STAR))
+    if stars.count() <= SMALL:
+        return saved(stars.coalesce(1).transform(map_batches, _solve, STAR))
     before = None
     while True:
         both = stars.union(stars.select("root", "node"))

@@ -19,13 +19,14 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfacts.llm.components import components, local_stars
 from adfacts.llm.near_duplicates import whole_groups
 from adfacts.llm.tables import map_batches, read_table, saved
-from adfacts.llm.vectors import dimension, matrix, usable
+from adfacts.llm.vectors import matrix, usable
 from adfacts.llm.words import mix
 
 TABLES, NEAR, SCALE = 8, 2, 0.8
@@ -77,41 +78,41 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _place(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column(1)).to_numpy()
+        for size in np.unique(sizes):
+            alike = batch.filter(pa.array(sizes == size))
+            for start in range(0, len(alike), 2000):
+                part = alike.slice(start, 2000)
                 found = cells(_unit(matrix(part.column(1), size))).view(np.int64).reshape(len(part), -1)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(part) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel())
                 )
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["class", "cells"])
 
-    return run
-
 
-def _compare(size: int, cosine: float):
+def _compare(cosine: float):
     """Rows (label, cell, part, role, class, n, embedding) to links counted and stars; role is 1 seeking, 2 sought, 3 both."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, 3):
             role, name, n = (table.column(i).to_numpy() for i in (3, 4, 5))
             cell = table.column(1).to_numpy()
-            unit = _unit(matrix(table.column(6), size))
+            vectors = table.column(6)
             seekers, links, a, b = [], [], [], []
             for start, end in zip(cuts[:-1], cuts[1:]):
-                seeking = start + np.flatnonzero(role[start:end] & 1)
-                sought = start + np.flatnonzero(role[start:end] & 2)
+                seeking, sought = np.flatnonzero(role[start:end] & 1), np.flatnonzero(role[start:end] & 2)
                 if not len(seeking) or not len(sought):
                     continue
+                unit = _unit(matrix(vectors.slice(start, end - start), len(vectors[start])))  # of one length, like the label
                 x, y = np.nonzero(unit[seeking] @ unit[sought].T >= cosine)
-                x, y = seeking[x], sought[y]
+                x, y = start + seeking[x], start + sought[y]
                 apart = name[x] != name[y]
                 x, y = x[apart], y[apart]
                 if len(x):
                     rows, at = np.unique(np.concatenate([x, y]), return_inverse=True)
-                    known = cells(unit[rows])
+                    known = cells(unit[rows - start])
                     for part in np.array_split(np.arange(len(x)), -(-len(x) // 100_000)):
                         own, other = known[at[part]], known[at[len(x) + part], :, 0]
                         meets = (own == other[:, :, None]).any(axis=2)
@@ -141,19 +142,20 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = COSINE, block: int
     """(vec_id, n_links, component_id, kept) for every row of `vectors` (vec_id, embedding, label).
 
     Rows are linked when their labels are equal and not null and their vectors'
-    cosine is at least `cosine`. Vectors that `usable` or `dimension` leave out
-    are linked with nothing, as are rows without vec_id. Rows that repeat a vec_id
+    cosine is at least `cosine`. Vectors that `usable` leaves out are linked with
+    nothing, as are rows without vec_id; so are vectors of different lengths. Rows that repeat a vec_id
     share its component. Other columns are ignored.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("string"))
-    size = dimension(vectors)
-    able = vectors.where(usable() & (F.size("embedding") == size) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    # vectors of another length are as apart as those of another label
+    label = F.when(F.col("label").isNotNull(), F.concat_ws(" ", F.size("embedding"), F.col("label").cast("string")))
+    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", label.alias("label"))
+    able = vectors.where(usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     classes = saved(
         able.groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("least"), F.count("*").alias("n"))
         .withColumn("class", F.xxhash64("label", "embedding"))
     )
-    found = saved(classes.select("class", "embedding").transform(map_batches, _place(size), "class long, cells array<long>"))
+    found = saved(classes.select("class", "embedding").transform(map_batches, _place, "class long, cells array<long>"))
     found = found.select("class", F.posexplode("cells").alias("at", "cell"))
     found = found.withColumn("role", F.when(F.col("at") % (1 + NEAR) == 0, 3).otherwise(1)).drop("at")
     found = found.join(classes.select("class", "label"), "class")
@@ -173,7 +175,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = COSINE, block: int
     met = found.join(classes.select("class", "least", "n", "embedding"), "class")
     met = met.select(F.xxhash64("label").alias("label"), "cell", "part", "as", "class", "n", "embedding")
     met = met.repartition("label", "cell", "part").sortWithinPartitions("label", "cell", "part")
-    links = saved(met.transform(map_batches, _compare(size, cosine), "node long, root long, links long"))
+    links = saved(met.transform(map_batches, _compare(cosine), "node long, root long, links long"))
 
     counts = links.where("links > 0").groupBy(F.col("node").alias("class")).agg(F.sum("links").alias("others"))
     least = classes.select("class", "least")

@@ -24,10 +24,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfacts.llm.tables import map_batches, read_table, saved
+from adfacts.llm.tables import folded, map_batches, read_table, saved, unfolded
 from adfacts.llm.words import SPACE, row_chunks, span_hashes, spans
 
 MIN_WORDS = 3
@@ -132,23 +132,33 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"doc": doc, "copy": F.xxhash64("text")})
 
 
+def _without_gone() -> Column:
+    """`text` without the lines numbered in `gone`: the stretches between those are cut out and joined."""
+    before = F.concat(F.array(F.lit(-1)), "gone")
+    stretch = lambda lines, last, i: F.slice(
+        lines, last + 2, F.coalesce(F.get("gone", i), F.size(lines)) - last - 1
+    )
+    left = lambda lines: F.array_join(F.flatten(F.transform(before, lambda last, i: stretch(lines, last, i))), "\n")
+    return F.transform(F.array(F.split("text", "\n", -1)), left)[0]
+
+
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`documents` with later copies of repeated runs of lines taken out of `text`, and lines_removed, their number.
 
     Documents count in the order of doc_id, null last; lines are equal if they
     have the same text between their first and last word. Rows equal in doc_id
     and text are one document and end alike. n_chars, if there, follows the new
-    text. A null text stays null. Further columns stay as they are, except
-    columns named doc, copy or gone, which the work needs and are dropped.
+    text. A null text stays null. Further columns stay as they are, except one named
+    lines_removed, which is replaced.
     """
-    columns = [c for c in documents.columns if c not in ("doc", "copy", "gone", "lines_removed")]
+    columns = [c for c in documents.columns if c != "lines_removed"]
+    kept = [c for c in ("doc_id", "text", "n_chars") if c in columns]
     gone = repeated_lines(documents.select("doc_id", "text"), min_words)
-    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = keyed(documents.select(*columns)).join(gone, ["doc", "copy"], "left").withColumn("text", text)
+    out = keyed(folded(documents, *kept)).join(gone, ["doc", "copy"], "left")
+    out = out.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without_gone()))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    return out.select(*unfolded(columns, *kept), F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ each, so a task's memory does not grow with the table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from adfacts.llm.near_duplicates import whole_groups
 from adfacts.llm.tables import map_batches, read_table, saved
-from adfacts.llm.vectors import dimension, matrix, usable
+from adfacts.llm.vectors import lengths, matrix, usable
 
 CURVES, AXES, BITS = 16, 6, 10
 PIECES, LEAST = 20, 100
@@ -109,11 +110,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, bloc
     """(query_id, rank, vec_id, score): for each row of `queries`, the k rows of `vectors` with the largest inner product found.
 
     Both have vec_id and embedding; other columns are ignored. A query never finds
-    rows with its own vec_id. Equal scores rank by vec_id. Vectors that `usable` or
-    `dimension` leave out, and rows without vec_id, take no part; a repeated pair
-    of vec_id and vector counts once.
+    rows with its own vec_id. Equal scores rank by vec_id. Vectors that `usable` leaves
+    out, and rows without vec_id, take no part; a repeated pair of vec_id and vector counts
+    once. Vectors of different lengths are searched apart.
     """
-    size = dimension(vectors)
+    found = [_nearest(vectors, queries, size, k, block) for size in lengths(vectors.select("embedding").unionAll(queries.select("embedding")))]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else none
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, size: int, k: int, block: int) -> DataFrame:
+    """`nearest_neighbours` among the vectors of one length."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     able = usable() & (F.size("embedding") == size) & F.col("vec_id").isNotNull()
     vectors, queries = (x.where(able).select(F.col("vec_id").cast("long"), "embedding").distinct() for x in (vectors, queries))

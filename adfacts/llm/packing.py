@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfacts.llm.tables import map_batches, read_table
-from adfacts.llm.words import SPACE, row_chunks, span_hashes, spans
+from adfacts.llm.words import SPACE, KnownWords, row_chunks, span_hashes, spans
 
 TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
@@ -50,11 +50,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.add_special_tokens([AddedToken(" ", normalized=False)])
         self.space = self.tokenizer.token_to_id(" ")
-        self.keys, self.begin, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known = KnownWords(KNOWN_WORDS)
 
-    def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What is known, with the given words added: (keys, begin, sizes, ids), sorted by key."""
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         length = ends - starts + 1
         stop = np.cumsum(length)
         joined = np.append(data, SPACE_BYTE)[np.repeat(starts - stop + length, length) + np.arange(stop[-1])]
@@ -63,30 +61,18 @@ class WordTokenizer:
         ids = np.array(found[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.space)
         begin = np.concatenate([[0], marks[:-1] + 1])
-        at = np.searchsorted(self.keys, keys)
-        return (
-            np.insert(self.keys, at, keys),
-            np.insert(self.begin, at, begin + len(self.ids)),
-            np.insert(self.sizes, at, marks - begin),
-            np.concatenate([self.ids, ids]),
-        )
+        return begin, marks - begin, ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts that `offsets` cuts `data` into, each with `end` behind, and the texts' offsets into them."""
         starts, ends, rows = spans(~SPACE[data], offsets)
         keys, first, word = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True)
-        known = self.keys, self.begin, self.sizes, self.ids
-        if new.any():
-            known = self._learn(data, keys[new], starts[first[new]], ends[first[new]])
-            if len(known[0]) <= KNOWN_WORDS:
-                self.keys, self.begin, self.sizes, self.ids = known
-        at = np.searchsorted(known[0], keys)
-        begin, sizes = np.append(known[1][at], len(known[3])), np.append(known[2][at], 1)
+        begin, sizes, ids = self.known.ids(keys, lambda new: self._encode(data, starts[first[new]], ends[first[new]]))
+        begin, sizes = np.append(begin, len(ids)), np.append(sizes, 1)
         word = np.insert(word, rows[1:], len(keys))
         count = sizes[word]
         total = np.concatenate([[0], np.cumsum(count)])
-        flat = np.append(known[3], np.uint32(end))[np.repeat(begin[word] - total[:-1], count) + np.arange(total[-1])]
+        flat = np.append(ids, np.uint32(end))[np.repeat(begin[word] - total[:-1], count) + np.arange(total[-1])]
         return flat, total[rows + np.arange(len(rows))]
 
 

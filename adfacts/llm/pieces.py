@@ -1,10 +1,11 @@
-"""SentencePiece encoding and decoding by the best path through a lattice of pieces.
+"""SentencePiece encoding and decoding by a lattice of pieces over distinct words.
 
-Within a task, each chunk of texts is a small relational problem over its distinct
-words. All substrings up to the longest piece are laid out, joined to the piece table
-by hash, and grouped by word; a fold over the places of each word then keeps the best
-path to every place (Viterbi). Pieces never reach across a space, so words can be
-solved apart and each only once. Characters without a piece fall back to byte pieces.
+Pieces never reach across a space, so a text is a sequence of words that can be solved
+apart. Within a task, the distinct words of a chunk of texts are joined to the piece table by
+the hashes of their substrings, and each word's path through these edges is chosen by the
+rule of the model: by the best total score (Viterbi, a fold over the places of the
+word), or, for a model of merges, by merging the best pair of neighbours first. Either gives the
+ids that the model's own tokenizer gives. Characters without a piece fall back to byte pieces.
 
 The texts never move between machines: only the piece table, of fixed size, does.
 """
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfacts.llm.tables import map_batches, read_table
-from adfacts.llm.words import hashes_between, prefix_sums, row_chunks, span_hashes
+from adfacts.llm.words import KnownWords, hashes_between, prefix_sums, row_chunks, span_hashes
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 SPACE, FEED = 0x20, 0x0A
 UNKNOWN_COST = 10
+KNOWN_WORDS = 1 << 19
 
 
 class Pieces:
@@ -62,6 +64,8 @@ class Pieces:
         self.keys, self.ids = keys[order], np.array(plain, np.int32)[order]
         scores = np.array([model.get_score(i) for i in plain])
         self.scores, self.unknown = scores[order], scores.min() - UNKNOWN_COST
+        self.known = KnownWords(KNOWN_WORDS)
+        self.merges = bool((scores == np.round(scores)).all())  # ranks of merges; other models have log probabilities
         self.sizes = np.unique(sizes)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
@@ -126,12 +130,77 @@ class Pieces:
             return np.zeros(0, np.int32), np.zeros(len(starts) + 1, np.int64)
         word, end, begin, piece = map(np.concatenate, zip(*out))
         order = np.argsort(begin, kind="stable")
-        word, end, begin, piece = word[order], end[order], begin[order], piece[order]
+        return self._spelled(data, len(starts), word[order], begin[order], end[order], piece[order])
+
+    def _spelled(self, data, n_words, word, begin, end, piece) -> tuple[np.ndarray, np.ndarray]:
         times = np.where(piece < 0, end - begin, 1)  # a character without a piece gives one id a byte
         row = np.repeat(np.arange(len(piece)), times)
         step = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
         flat = np.where(piece[row] < 0, self.byte_ids[data[begin[row] + np.where(piece[row] < 0, step, 0)]], piece[row])
-        return flat.astype(np.int32), np.searchsorted(word[row], np.arange(len(starts) + 1))
+        return flat.astype(np.int32), np.searchsorted(word[row], np.arange(n_words + 1))
+
+    def _scored(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(score, id) of the piece that each span spells; -inf and -1 without one."""
+        keys = hashes_between(sums, start, end)
+        row = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        same = self.keys[row] == keys
+        return np.where(same, self.scores[row], -np.inf), np.where(same, self.ids[row], -1).astype(np.int32)
+
+    def merged(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `best_paths`, for a model of merges: of two neighbours that spell a piece, the pair with the best score merges first.
+
+        All words take a step at a time, each with all places of its best pair; words without any left are done.
+        """
+        sums = prefix_sums(data, fold=False)
+        start = np.flatnonzero((data & 0xC0) != 0x80)
+        end = np.append(start[1:], len(data))
+        word = np.searchsorted(starts, start, "right") - 1
+        piece, done = self._scored(sums, start, end)[1], []
+
+        def pairs(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            right = np.minimum(left + 1, len(start) - 1)
+            score, found = self._scored(sums, start[left], np.maximum(end[right], end[left]))
+            return np.where((right > left) & (word[left] == word[right]), score, -np.inf), found
+
+        score, joint = pairs(np.arange(len(start)))
+        while len(start):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            size = np.diff(np.append(first, len(word)))
+            best = np.maximum.reduceat(score, first)
+            over = np.repeat(best == -np.inf, size)
+            if over.any():
+                done.append((start[over], end[over], word[over], piece[over]))
+                start, end, word, piece, score, joint = (x[~over] for x in (start, end, word, piece, score, joint))
+                best, size = best[best > -np.inf], size[best > -np.inf]
+                if not len(start):
+                    break
+            top = score == np.repeat(best, size)
+            # pairs that overlap are alike, as in "aaa": every second one merges
+            turn = np.arange(len(top))
+            turn -= np.maximum.accumulate(np.where(top & ~np.append(False, top[:-1]), turn, 0))
+            left = np.flatnonzero(top & (turn % 2 == 0))
+            end[left], piece[left] = end[left + 1], joint[left]
+            stays = np.ones(len(start), bool)
+            stays[left + 1] = False
+            start, end, word, piece, score, joint = (x[stays] for x in (start, end, word, piece, score, joint))
+            left -= np.arange(len(left))
+            near = np.zeros(len(start), bool)
+            near[left] = near[np.maximum(left - 1, 0)] = True
+            again = np.flatnonzero(near)
+            score[again], joint[again] = pairs(again)
+        if not done:
+            return np.zeros(0, np.int32), np.zeros(len(starts) + 1, np.int64)
+        begin, end, word, piece = map(np.concatenate, zip(*done))
+        order = np.argsort(begin)
+        return self._spelled(data, len(starts), word[order], begin[order], end[order], piece[order])
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, size, ids) of words, by the model's own rule."""
+        size = ends - starts
+        goal = np.cumsum(size)
+        own = data[np.repeat(starts - goal + size, size) + np.arange(goal[-1])]
+        ids, rows = (self.merged if self.merges else self.best_paths)(own, goal - size, goal)
+        return rows[:-1], np.diff(rows), ids.astype(np.uint32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; a null text gives null, an empty one an empty list."""
@@ -148,14 +217,11 @@ class Pieces:
             cut[offsets[:-1][np.diff(offsets) > 0]] = True
             starts = np.flatnonzero(cut)
             ends = np.append(starts[1:], len(data))
-            _, first, word = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
-            size = (ends - starts)[first]
-            goal = np.cumsum(size)
-            own = data[np.repeat(starts[first] - goal + size, size) + np.arange(goal[-1])]
-            ids, rows = self.best_paths(own, goal - size, goal)
-            count = np.diff(rows)[word]
+            keys, first, word = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
+            begin, count, ids = self.known.ids(keys, lambda new: self._encode(data, starts[first[new]], ends[first[new]]))
+            begin, count = begin[word], count[word]
             total = np.concatenate([[0], np.cumsum(count)])
-            flat.append(ids[np.repeat(rows[word] - total[:-1], count) + np.arange(total[-1])])
+            flat.append(ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])].astype(np.int32))
             sizes.append(np.diff(total[np.searchsorted(starts, offsets)]))
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
         values = pa.array(np.concatenate(flat) if flat else [], pa.int32())

@@ -121,6 +121,8 @@ def fit(documents: DataFrame, labels: DataFrame, each: int = EACH, seed: int = 1
         for rule in grow(x, y, names, draw):
             distinct.setdefault(holds(rule, x, names).tobytes(), rule)
     rules = list(distinct.values())
+    if not rules:  # nothing tells the classes apart
+        return Rules({}, float(np.log(y.mean() / (1 - y.mean()))))
     weights, start = lasso(np.column_stack([holds(r, x, names) for r in rules]).astype(float), y, PENALTY)
     return Rules({r: float(w) for r, w in zip(rules, weights) if w}, start)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfacts.session import fresh_path
@@ -31,6 +32,16 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def folded(df: DataFrame, *kept: str) -> DataFrame:
+    """`df` as the columns `kept` and a struct `rest` of all others, so that new columns can have any name."""
+    return df.select(*kept, F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in kept]).alias("rest"))
+
+
+def unfolded(columns: list[str], *kept: str) -> list[Column]:
+    """The original `columns` of a folded table."""
+    return [F.col(c) if c in kept else F.col("rest").getField(c).alias(c) for c in columns]
+
+
 def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
     """`df.mapInArrow` with the session's Arrow batches held to BATCHES."""
     for key, value in BATCHES.items():

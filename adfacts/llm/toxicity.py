@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 from adfacts.llm import recurrent
 from adfacts.llm.labelled import held_out, sample
-from adfacts.llm.tables import map_batches, read_table
+from adfacts.llm.tables import folded, map_batches, read_table, unfolded
 from adfacts.llm.words import FOLDED, SPACE, row_chunks, span_hashes, spans
 
 EACH = 1500
+LONGEST = 100_000
 WINDOW, STRIDE = 32, 16
 GRAM_BITS = 20
 PRIOR = 5
@@ -179,8 +180,11 @@ def gather(features: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndar
 
 
 def fit(documents: DataFrame, labels: DataFrame, each: int = EACH) -> Model:
-    """A model of `labels.toxic`, from at most `each` documents of either class outside the held-out fold."""
-    rows = sample(documents, labels, "toxic", each, "text")
+    """A model of `labels.toxic`, from at most `each` documents of either class outside the held-out fold.
+
+    Documents of more than LONGEST characters are scored like all others, but not learned from.
+    """
+    rows = sample(documents.where(F.length("text") <= LONGEST), labels, "toxic", each, "text")
     return Model([r.text for r in rows], np.array([r.y for r in rows], np.float32))
 
 
@@ -203,8 +207,9 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The rows of `documents` that score below `limit`."""
-    return scored(documents, fit(documents, labels)).where(F.col("score") < limit).select(*documents.columns)
+    """The rows of `documents` that score below `limit`, repeated ones each; columns may have any name."""
+    found = scored(folded(documents, "text"), fit(documents, labels)).where(F.col("score") < limit)
+    return found.select(*unfolded(documents.columns, "text"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,10 @@ def usable(vector: str = "embedding") -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def dimension(vectors: DataFrame) -> int:
-    """The greatest length of the usable vectors, 0 without any; shorter ones take no part either."""
-    return vectors.where(usable()).agg(F.max(F.size("embedding"))).first()[0] or 0
+def lengths(vectors: DataFrame) -> list[int]:
+    """The lengths that two or more usable vectors have. Only vectors of equal length can be compared."""
+    sizes = vectors.where(usable()).groupBy(F.size("embedding").alias("size")).count()
+    return sorted(row["size"] for row in sizes.where("count > 1").collect())
 
 
 def matrix(column: pa.Array, size: int) -> np.ndarray:

@@ -27,10 +27,18 @@ RECORDS = "record_id string, warc_type string, refers_to string, target_uri stri
 HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\Z)")
 # A head may lack its end tag; the body's start ends it too. Without either, only the elements in HIDDEN go.
 HEAD = re.compile(r"(?is)<head(?=[\s>/])(?:(?!<head[\s>/]).)*?(?:</head\s*>|(?=<body[\s>/]))")
-BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre)\b[^>]*>")
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
-LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+# Group 1 is there for tags that start a new line of text. A match takes the whole tag, so no character is read twice.
+TAG = re.compile(
+    r"(?i)<(?:(/?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre)\b)|[a-z/!?])[^>]*>"
+)
+ANCHOR = re.compile(r"(?i)<a\b[^>]*>")
+TITLE, TITLE_END = re.compile(r"(?i)<title\b[^>]*>"), re.compile(r"(?i)</title")
+LINK = re.compile(r"""(?i)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+# What the new records say in headers of their own, or what only holds for the old one.
+OWN_HEADERS = {
+    "warc-type", "warc-record-id", "warc-target-uri", "warc-date", "warc-block-digest", "warc-payload-digest",
+    "content-type", "content-length",
+}
 CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"(?i)charset=[\"']?([\w-]+)")
 
@@ -46,27 +54,48 @@ def build(headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def fields(lines: str) -> dict[str, str]:
-    """Header fields with names in lower case; a continued line belongs to the field before it."""
+def fields(lines: str) -> list[tuple[str, str]]:
+    """Header fields in order, with names in lower case; a continued line belongs to the field before it."""
     pairs = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", lines).splitlines())
-    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+    return [(name.strip().lower(), value.strip()) for name, colon, value in pairs if colon]
 
 
 def parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and block of one record."""
+    """Headers and block of one record; of repeated headers, the last."""
+    headers, block = parts(record)
+    return dict(headers), block
+
+
+def parts(record: bytes) -> tuple[list[tuple[str, str]], bytes]:
+    """All headers and the block of one record."""
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = fields(head.decode("utf-8", "replace").partition("\n")[2])
-    size = headers.get("content-length", "")
+    size = dict(headers).get("content-length", "")
     return headers, rest[: int(size)] if size.isdigit() else rest
 
 
 def plain_text(page: str) -> str:
     """The visible text of a page, one line a block; text that is no well-formed markup stays as it is."""
-    text = TAG.sub(" ", BREAKS.sub("\n", HEAD.sub(" ", HIDDEN.sub(" ", page))))
+    text = HEAD.sub(" ", HIDDEN.sub(" ", page))
+    end = text.rfind(">") + 1  # no tag ends behind it
+    text = TAG.sub(lambda tag: "\n" if tag[1] else " ", text[:end]) + text[end:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def title_of(page: str) -> str | None:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
+def links_of(page: str) -> list[str]:
+    """Targets of the page's links, in order."""
+    anchors = ANCHOR.finditer(page, 0, page.rfind(">") + 1)
+    found = (LINK.search(anchor[0]) for anchor in anchors)
+    return [html.unescape(next(filter(None, link.groups()), "")) for link in found if link]
+
+
 def unchunked(body: bytes) -> bytes:
     """The body without its chunk sizes, as far as it goes; one that is not in chunks stays as it is."""
     out, at = [], 0
@@ -120,12 +149,14 @@ def decoded(body: bytes, http: dict[str, str]) -> bytes:
 
 def derive(record: bytes) -> Iterator[tuple[str, str, str, str | None, bytes]]:
     """The two records that follow from a response; none from records of other types."""
-    source, block = parse(record)
+    headers, block = parts(record)
+    source = dict(headers)
     if source.get("warc-type") != "response":
         return
     head, _, body = block.partition(b"\r\n\r\n")
     status, _, lines = head.decode("latin-1").partition("\n")
-    http = fields(lines)
+    received = fields(lines)
+    http = dict(received)
     charset = CHARSET.search(http.get("content-type", ""))
     content = decoded(body, http)
     try:
@@ -133,14 +164,13 @@ def derive(record: bytes) -> Iterator[tuple[str, str, str, str | None, bytes]]:
     except LookupError:
         page = content.decode("utf-8", "replace")
     refers = source.get("warc-record-id") or f"<urn:{digest(record)}>"
-    title = TITLE.search(page)
-    links = [html.unescape(next(filter(None, link), "")) for link in LINK.findall(page)]
     facts = [
         ("status", " ".join(status.split()[1:])),
-        ("title", " ".join(html.unescape(title[1]).split()) if title else None),
+        ("title", title_of(page)),
         ("source-block-digest", source.get("warc-block-digest") or digest(block)),
-        *((f"http-{name}", value) for name, value in http.items()),
-        *(("outlink", " ".join(link.split())) for link in links if link),
+        *((f"source-{name}", value) for name, value in headers if name not in OWN_HEADERS),
+        *((f"http-{name}", value) for name, value in received),
+        *(("outlink", " ".join(link.split())) for link in links_of(page) if link),
     ]
     described = "".join(f"{k}: {v}\r\n" for k, v in facts if v).encode()
     payload = source.get("warc-payload-digest") or digest(body)

@@ -8,7 +8,7 @@ text longer than a chunk is a chunk of its own and is always read whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +108,31 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Hashes of all words, A-Z folded, and each row's offsets into them."""
     starts, ends, rows = spans(~SPACE[data], offsets)
     return span_hashes(data, starts, ends), rows
+
+
+class KnownWords:
+    """Ids of words by hash, kept from one chunk to the next so that each word is encoded about once.
+
+    The first `most` distinct words stay; those of later chunks are encoded again.
+    """
+
+    def __init__(self, most: int) -> None:
+        self.most = most
+        self.table = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def ids(self, keys: np.ndarray, encode: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, size, ids): the ids of the word with keys[i] are ids[begin[i] : begin[i] + size[i]].
+
+        `keys` are sorted and distinct. `encode` takes the places of the new ones and gives (begin, size, ids) alike.
+        """
+        known, begins, sizes, ids = self.table
+        new = np.flatnonzero(~np.isin(keys, known, assume_unique=True))
+        if len(new):
+            begin, size, found = encode(new)
+            at = np.searchsorted(known, keys[new])
+            known, begins = np.insert(known, at, keys[new]), np.insert(begins, at, begin + len(ids))
+            sizes, ids = np.insert(sizes, at, size), np.concatenate([ids, found])
+            if len(known) <= self.most:
+                self.table = known, begins, sizes, ids
+        at = np.searchsorted(known, keys)
+        return begins[at], sizes[at], ids

@@ -49,11 +49,18 @@ def as_unigram() -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=bytes(proto))
 
 
-def test_paths_score_as_high_as_the_librarys(pieces, sf001):
+def test_ids_are_the_tokenizers(pieces, sf001):
+    texts = [*TEXTS, "aaaaaaa", *pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()]
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    assert pieces.encode(pa.array(texts)).to_pylist() == [text if text is None else library.encode(text) for text in texts]
+
+
+def test_paths_score_as_high_as_the_librarys(sf001):
     """Equal totals can have several paths, so totals are compared; the library's plain encode() rounds scores."""
     texts = pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()
     words = sorted({word for text in texts if text for word in text.split()})[:4000]
-    library = as_unigram()
+    library, pieces = as_unigram(), load()
+    pieces.merges = False
     total = lambda ids: sum(library.get_score(i) for i in ids)
     found = pieces.encode(pa.array(words)).to_pylist()
     assert [total(x) for x in found] == [total(library.nbest_encode_as_ids(w, 2)[0]) for w in words]
