@@ -1,8 +1,8 @@
 """Conversations in reply order, rebuilt from the quotes in their messages.
 
 Lines that start with ">" quote an earlier message, one more ">" for each level. Each
-quoted line is normalised, hashed and joined to the first message of the conversation
-that wrote it itself. A message answers the one that its outermost quotes come from.
+quoted line is normalised, hashed and linked to the latest earlier message of the
+conversation that wrote it itself. A message answers the one that its outermost quotes come from.
 Following the answers back gives the message that opened the thread; an answer always
 comes later than what it quotes, so thread and turn put a conversation in reply order.
 
@@ -12,7 +12,7 @@ result is sorted by range, so a conversation of any length spreads over many tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfacts.llm.tables import saved
@@ -38,9 +38,10 @@ def _lines(messages: DataFrame) -> DataFrame:
 
 def answers(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to), one row for each message whose quotes lead to an earlier one."""
-    lines = saved(_lines(messages))
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    found = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn")
+    before = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    lines = _lines(messages).where("conv_id is not null and turn is not null")
+    found = lines.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before))
+    found = found.where("level > 0 and source is not null")
     nearest = F.max(F.struct(-F.col("level"), F.col("source").alias("source")))
     return found.groupBy("conv_id", "turn").agg(nearest["source"].alias("reply_to"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import time
 import zlib
 
 import pytest
@@ -99,3 +100,27 @@ def test_reply_order(spark):
         (1, 6, 6, None, None),
     ]
     assert reply_ordered(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_repeated_message_is_answered_at_its_latest_place(spark):
+    texts = ["Thanks.", "> Thanks.\nSure.", "Thanks.", "> Thanks.\nAny time.", ">> Thanks.\n> Sure.\nBye."]  # made up for the test
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    out = reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in out} == {0: None, 1: 0, 2: None, 3: 2, 4: 1}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<title>", "<title ", "<p", "<a href=x <", "<head>", "<!-- ", "</script "])
+def test_broken_pages_take_linear_time(piece):
+    page = piece * (300_000 // len(piece))
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + page.encode()
+    start = time.process_time()
+    for tail in (b"", b">"):
+        assert len(list(derive(build({"WARC-Type": "response"}, block + tail)))) == 2
+    assert time.process_time() - start < 5
+
+
+def test_all_source_headers_are_kept():
+    block = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\nx"
+    described = parse(next(derive(build({"WARC-Type": "response", "WARC-IP-Address": "192.0.2.1"}, block)))[4])[1]
+    for line in (b"http-set-cookie: a=1", b"http-set-cookie: b=2", b"source-warc-ip-address: 192.0.2.1"):
+        assert line + b"\r\n" in described

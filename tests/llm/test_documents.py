@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from adfacts.llm import mixing, quality, recurrent, toxicity
-from adfacts.llm.tables import read_table
+from adfacts.llm.tables import read_table, saved
 
 ODD = [(1, None, "b"), (2, "", None), (3, "one two three", "a"), (3, "one two three", "a"), (None, "four " * 30_000, "b")]
 SCHEMA = "doc_id long, text string, source string"
@@ -21,8 +21,12 @@ def accuracy(spark, folder: str, scored, label: str, columns: str = "predicted")
 
 
 def test_toxicity_on_held_out_documents(spark, sf01):
-    scored = toxicity.document_toxicity(spark, sf01)
-    assert accuracy(spark, sf01, scored, "toxic") >= 0.9
+    scored = toxicity.document_toxicity(spark, sf01).persist()
+    rows = scored.where("held_out").join(read_table(spark, sf01, "labels"), "doc_id").select("predicted", "toxic").collect()
+    found = [r.predicted for r in rows if r.toxic == 1]
+    flagged = [r.predicted for r in rows if r.toxic == 0]
+    assert len(found) >= 5 and np.mean(found) > 0.5
+    assert len(flagged) > 50 and np.mean(flagged) < 0.05
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
 
 
@@ -79,6 +83,34 @@ def test_targets_and_copies(spark):
     assert report == 10 * sum(taken.values())
 
 
+def test_every_source_comes_near_its_target(spark, sf01):
+    report = mixing.mix_report(read_table(spark, sf01, "documents")).collect()
+    sources = {}
+    for r in report:
+        sources.setdefault((r.source_size, r.target), []).append(r)
+        assert r.taken % max(r.size, 1) == 0 and r.taken <= 3 * r.size
+    assert len(sources) > 5
+    for (_, target), rows in sources.items():
+        assert abs(sum(r.taken for r in rows) - target) <= max(r.size for r in rows)
+
+
+def test_quality_without_any_rule(spark):
+    rows = spark.createDataFrame([(i, "same text") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(30)], "doc_id long, quality int")
+    scores = {r.score for r in quality.scored(rows, quality.fit(rows, labels)).collect()}
+    assert len(scores) == 1 and 0.5 < scores.pop() < 0.9
+
+
+def test_pipeline_takes_any_column_names(spark, odd):
+    documents = read_table(spark, odd, "documents").limit(200)
+    clashing = ["score", "doc", "copy", "gone", "rate", "size", "key", "rest", "drawn", "lines_removed"]
+    documents = documents.selectExpr("*", *[f"concat('{c}', doc_id) as `{c}`" for c in clashing])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        documents = saved(stage(spark, documents, odd))
+        assert documents.columns[-len(clashing) :] == clashing
+        assert documents.where(" or ".join(f"`{c}` != concat('{c}', doc_id)" for c in clashing)).count() == 0
+
+
 def test_mixing_odd_rows(spark):
     frame = spark.createDataFrame(ODD, SCHEMA).selectExpr("*", "'x' as rate", "1 as target")
     out = mixing.mixed(frame)

@@ -59,6 +59,15 @@ def test_odd_vectors(spark):
     assert embedding_duplicates(empty).count() == nearest_neighbours(empty, empty).count() == 0
 
 
+def test_vectors_of_other_lengths_stay_apart(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, 2.0, 0.0]), (4, [2.0, 4.0, 0.0]), (5, [1.0] * 500)]
+    vectors = spark.createDataFrame([(i, v, 1, None) for i, v in rows], SCHEMA)
+    out = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(vectors).collect()}
+    assert out == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+    found = {(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(vectors, vectors).collect()}
+    assert found == {(1, 1, 2), (2, 1, 1), (3, 1, 4), (4, 1, 3)}
+
+
 def test_lattice_and_curve():
     assert len(shortest()) == 240 and (nearest(shortest()) == shortest()).all()
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -59,3 +60,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_lines_take_linear_time(spark):
+    lines = [f"line number {i} of many" for i in range(40_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(x for line in lines for x in (line, f"own {line}")))]
+    start = time.monotonic()
+    out = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert time.monotonic() - start < 60
+    assert out[1].lines_removed == 0 and out[2].lines_removed == 40_000
+    assert out[2].text.split("\n") == [f"own {line}" for line in lines]
