@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfacts.llm import line_runs, mixing, near_duplicates, pieces, toxicity
-from adfacts.llm.tables import read_table, saved
+from adfacts.llm.tables import folded, read_table, saved, unfolded
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -20,8 +20,10 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of repeated lines; those of which nothing is left go."""
-    left = line_runs.without_repeated_lines(documents)
-    return left.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")).select(*documents.columns)
+    kept = [c for c in ("doc_id", "text", "n_chars") if c in documents.columns]
+    left = line_runs.without_repeated_lines(folded(documents, *kept))
+    left = left.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.select(*unfolded(documents.columns, *kept))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
