@@ -84,5 +84,6 @@ def test_budget_split_is_the_best(spark, yields):
         for j in range(len(yields)):
             moved = list(amounts)
             step = min(0.01, moved[i])
-            moved[i], moved[j] = moved[i] - step, moved[j] + step
+            moved[i] -= step
+            moved[j] += step
             assert worth(moved) <= worth(amounts) + 1e-12
