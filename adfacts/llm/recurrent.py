@@ -59,8 +59,8 @@ def logits(net: dict, x: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return _pool(net, np.concatenate([_run(net, "f", x, None), _run(net, "b", x, None)], axis=2), filled)[2]
 
 
-def gradients(net: dict, x: np.ndarray, filled: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean logistic loss."""
+def gradients(net: dict, x: np.ndarray, filled: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Gradients of the mean logistic loss, by the weights and by x."""
     x, m = np.ascontiguousarray(x.transpose(1, 0, 2)), HIDDEN
     kept: dict[str, list] = {"f": [], "b": []}
     states = np.concatenate([_run(net, way, x, kept[way]) for way in "fb"], axis=2)
@@ -71,6 +71,7 @@ def gradients(net: dict, x: np.ndarray, filled: np.ndarray, y: np.ndarray) -> di
     pull = weight * (np.einsum("tnh,nh->tn", states, back) - np.einsum("nh,nh->n", pooled, back))
     out["v"] = np.einsum("tn,tnh->h", pull, states)
     d_states = weight[:, :, None] * back + pull[:, :, None] * net["v"]
+    d_x = np.zeros_like(x)
     for i, way in enumerate("fb"):
         W, U, c = np.zeros_like(net[f"W{way}"]), np.zeros_like(net[f"U{way}"]), np.zeros_like(net[f"c{way}"])
         dh = np.zeros((x.shape[1], m), np.float32)
@@ -83,9 +84,10 @@ def gradients(net: dict, x: np.ndarray, filled: np.ndarray, y: np.ndarray) -> di
             W += x[t].T @ given
             U += h.T @ through
             c += given.sum(axis=0)
+            d_x[t] += given @ net[f"W{way}"].T
             dh = dh * z + through @ net[f"U{way}"].T
         out |= {f"W{way}": W, f"U{way}": U, f"c{way}": c}
-    return out
+    return out, d_x.transpose(1, 0, 2)
 
 
 class Adam:

@@ -1,10 +1,11 @@
 """Toxicity of whole texts by a recurrent network over all overlapping windows of words.
 
-Each word enters the network with two numbers: how much more often the word, and
-the most telling four bytes inside it, occur in toxic than in other labelled
-documents (smoothed log odds). The byte part lets the network read new words that
-share a stem with known ones. A text scores as its worst window, so one passage is
-enough in a text of any length.
+Each word enters the network as a learned vector of its own and the mean of the learned
+vectors of the characters in it, taken four bytes at a time. The characters let the network
+read new words that share a stem with known ones. Two numbers join them: how much more often the
+word, and the most telling four bytes inside it, occur in toxic than in other labelled
+documents (smoothed log odds), which a few labels are enough for. A text scores as its
+worst window, so one passage is enough in a text of any length.
 
 The model is fitted in numpy on at most EACH labelled documents of either class,
 and goes to the tasks as one value of fixed size.
@@ -13,6 +14,7 @@ and goes to the tasks as one value of fixed size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ LONGEST = 100_000
 WINDOW, STRIDE = 32, 16
 GRAM_BITS = 20
 PRIOR = 5
+WIDTH, TABLE_BITS = 4, 15
+SEEN, DECAY = 0.2, 1e-4
 ROUNDS, STEPS, BATCH = 4, 150, 96
 
 
@@ -49,6 +53,24 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ((code * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64), whole
 
 
+def listed(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places begin[i] .. begin[i] + size[i] - 1 of every i, one after the other."""
+    ends = np.cumsum(size)
+    return np.repeat(begin - ends + size, size) + np.arange(ends[-1])
+
+
+class Inputs(NamedTuple):
+    """The words of a chunk: log odds, place in the table of word vectors, and places of their characters.
+
+    The characters of word i are codes[cuts[i] : cuts[i + 1]].
+    """
+
+    odds: np.ndarray
+    word: np.ndarray
+    codes: np.ndarray
+    cuts: np.ndarray
+
+
 class Model:
     """Occurrences of words and grams in labelled documents, and the network over them."""
 
@@ -76,7 +98,9 @@ class Model:
             "gram": _counts(parts & (size - 1), y[parts >> GRAM_BITS], size),
         }
         self._index()
-        self.net = recurrent.fresh(2, seed)
+        self.net = recurrent.fresh(2 + 2 * WIDTH, seed)
+        # all start at zero, where those of words and characters never learned from stay
+        self.net |= {table: np.zeros((WIDTH, 1 << TABLE_BITS), np.float32) for table in ("words", "chars")}
         self._train(read, y, seed)
         often = self.counts["word"][0] >= 2
         self.words, self.counts["word"] = self.words[often], [x[often] for x in self.counts["word"]]
@@ -93,8 +117,8 @@ class Model:
         odds = np.log((toxic + PRIOR * p) / (n - toxic + PRIOR * (1 - p))) - np.log(p / (1 - p))
         return odds.astype(np.float32)
 
-    def inputs(self, data: np.ndarray, offsets: np.ndarray, y: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Features of each word, and the rows' offsets into them.
+    def inputs(self, data: np.ndarray, offsets: np.ndarray, y: np.ndarray | None = None) -> tuple[Inputs, np.ndarray]:
+        """What the network reads of each word, and the rows' offsets into the words.
 
         With y, the rows are those the counts come from, and each is taken out of
         its own words' counts: otherwise a word of one text would name its label.
@@ -102,7 +126,7 @@ class Model:
         starts, ends, rows = spans(~SPACE[data], offsets)
         out = np.zeros((len(starts), 2), np.float32)
         if not len(starts):
-            return out, rows
+            return Inputs(out, *np.zeros((2, 0), np.int64), np.zeros(1, np.int64)), rows
         words = span_hashes(data, starts, ends)
         maybe = np.flatnonzero(self.known[words >> np.uint64(42)])
         at = np.minimum(np.searchsorted(self.words, words[maybe]), max(len(self.words) - 1, 0))
@@ -121,7 +145,23 @@ class Model:
             odds = self._odds(np.maximum(n[code] - 1, 0), np.maximum(toxic[code] - own, 0))
         best = np.maximum.reduceat(np.where(whole, odds, np.float32(-99)), starts)
         out[:, 1] = np.where(best == -99, 0, best)
-        return out, rows
+        cuts = np.append(0, np.cumsum(whole))[np.append(starts, len(data))]
+        place = (words >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        return Inputs(out, place, code[whole] >> (GRAM_BITS - TABLE_BITS), cuts), rows
+
+    def vectors(self, word: np.ndarray, codes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The learned part of each word's features: its own vector and the mean of its characters' vectors."""
+        out = np.zeros((len(word), 2 * WIDTH), np.float32)
+        size = np.diff(cuts)
+        some = np.flatnonzero(size)
+        for i in range(WIDTH):
+            out[:, i] = self.net["words"][i][word]
+            if len(some):
+                out[some, WIDTH + i] = np.add.reduceat(self.net["chars"][i][codes], cuts[some]) / size[some]
+        return out
+
+    def features(self, inputs: Inputs) -> np.ndarray:
+        return np.column_stack([inputs.odds, self.vectors(*inputs[1:])])
 
     def _train(self, read: list, y: np.ndarray, seed: int) -> None:
         """Each round learns from the window of each text that scores highest so far."""
@@ -129,19 +169,42 @@ class Model:
             return
         cut = []
         for row, data, offsets in read:
-            features, rows = self.inputs(data, offsets, y[row : row + len(offsets) - 1])
-            cut.append((row, features, *windows(rows)))
+            inputs, rows = self.inputs(data, offsets, y[row : row + len(offsets) - 1])
+            cut.append((row, inputs, *windows(rows)))
         draw, adam = np.random.default_rng(seed), recurrent.Adam(self.net, 0.01)
         for turn in range(ROUNDS):
-            chosen, filled = np.zeros((len(y), WINDOW, 2), np.float32), np.zeros(len(y), np.int64)
-            for row, features, start, size, owner in cut:
-                score = self._logits(features, start, size) if turn else gather(features, start, size).max(axis=(1, 2))
+            odds, filled = np.zeros((len(y), WINDOW, 2), np.float32), np.zeros(len(y), np.int64)
+            word, begin, size = np.zeros((3, len(y), WINDOW), np.int64)
+            codes, n_codes = [], 0
+            for row, inputs, start, length, owner in cut:
+                score = self._logits(self.features(inputs), start, length) if turn else gather(inputs.odds, start, length).max(axis=(1, 2))
                 best = np.lexsort((score, owner))
                 best = best[np.append(np.diff(owner[best]) != 0, True)]
-                chosen[row + owner[best]], filled[row + owner[best]] = gather(features, start[best], size[best]), size[best]
+                text, start, length = row + owner[best], start[best], length[best]
+                odds[text], filled[text] = gather(inputs.odds, start, length), length
+                slot = np.repeat(text, length), listed(np.zeros_like(length), length)
+                at = listed(start, length)
+                word[slot], size[slot] = inputs.word[at], np.diff(inputs.cuts)[at]
+                begin[slot] = n_codes + np.cumsum(size[slot]) - size[slot]
+                codes.append(inputs.codes[listed(inputs.cuts[at], size[slot])] if len(at) else inputs.codes)
+                n_codes += len(codes[-1])
+            flat = np.concatenate(codes)
             for _ in range(STEPS):
                 part = draw.integers(0, len(y), BATCH)
-                adam.step(recurrent.gradients(self.net, chosen[part], filled[part], y[part]))
+                self._step(adam, draw, odds[part], word[part].ravel(), flat, begin[part].ravel(), size[part].ravel(), filled[part], y[part])
+
+    def _step(self, adam, draw, odds, word, codes, begin, size, filled, y) -> None:
+        """One step of the network and of the vectors; a share of the words shows its log odds alone, so that no vector learns a text by heart."""
+        codes = codes[listed(begin, size)]
+        seen = (draw.random(odds.shape[:2]) < SEEN) & (np.arange(WINDOW) < filled[:, None])
+        seen = seen.reshape(-1, 1) / np.float32(SEEN)
+        learned = self.vectors(word, codes, np.append(0, np.cumsum(size))) * seen
+        slopes, back = recurrent.gradients(self.net, np.concatenate([odds, learned.reshape(*odds.shape[:2], -1)], axis=2), filled, y)
+        back = back[:, :, 2:].reshape(len(word), -1) * seen
+        each = np.repeat(back[:, WIDTH:] / np.maximum(size, 1)[:, None], size, axis=0)
+        for table, at, slope in (("words", word, back[:, :WIDTH]), ("chars", codes, each)):
+            slopes[table] = np.stack([np.bincount(at, x, 1 << TABLE_BITS) for x in slope.T]) + DECAY * self.net[table]
+        adam.step(slopes)
 
     def _logits(self, features: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         parts = [slice(i, i + 4096) for i in range(0, len(start), 4096)]
@@ -149,7 +212,8 @@ class Model:
         return np.concatenate(found) if found else np.zeros(0)
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        features, rows = self.inputs(data, offsets)
+        inputs, rows = self.inputs(data, offsets)
+        features = self.features(inputs)
         start, size, owner = windows(rows)
         worst = np.full(len(offsets) - 1, -np.inf)
         np.maximum.at(worst, owner, self._logits(features, start, size))
@@ -174,7 +238,7 @@ def gather(features: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndar
     step = np.arange(WINDOW)
     filled = step < size[:, None]
     if not len(features):
-        return np.zeros((len(start), WINDOW, 2), np.float32)
+        return np.zeros((len(start), WINDOW, features.shape[1]), np.float32)
     at = np.where(filled, start[:, None] + step, 0)
     return features[at] * filled[:, :, None]
 

@@ -56,7 +56,9 @@ def test_gradients_of_the_network():
         p = recurrent.sigmoid(recurrent.logits(net, x, filled))
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
-    for name, slope in recurrent.gradients(net, x, filled, y).items():
+    slopes, by_input = recurrent.gradients(net, x, filled, y)
+    net["x"] = x
+    for name, slope in [*slopes.items(), ("x", by_input)]:
         at = tuple(draw.integers(0, n) for n in net[name].shape)
         before = net[name][at]
         net[name][at] = before + 1e-2
