@@ -12,7 +12,7 @@ HIDDEN = 8
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 1 / (1 + np.exp(-np.minimum(np.maximum(x, -30), 30)))
 
 
 def fresh(features: int, seed: int) -> dict[str, np.ndarray]:
@@ -71,22 +71,24 @@ def gradients(net: dict, x: np.ndarray, filled: np.ndarray, y: np.ndarray) -> tu
     pull = weight * (np.einsum("tnh,nh->tn", states, back) - np.einsum("nh,nh->n", pooled, back))
     out["v"] = np.einsum("tn,tnh->h", pull, states)
     d_states = weight[:, :, None] * back + pull[:, :, None] * net["v"]
-    d_x = np.zeros_like(x)
+    d_x, steps = np.zeros_like(x), x.reshape(-1, x.shape[2])
     for i, way in enumerate("fb"):
-        W, U, c = np.zeros_like(net[f"W{way}"]), np.zeros_like(net[f"U{way}"]), np.zeros_like(net[f"c{way}"])
-        dh = np.zeros((x.shape[1], m), np.float32)
+        dh, back_way = np.zeros((x.shape[1], m), np.float32), net[f"U{way}"].T
+        given, through = np.empty((2, *x.shape[:2], 3 * m), x.dtype)
+        before = np.empty((*x.shape[:2], m), x.dtype)
         for t, h, z, r, new, own in reversed(kept[way]):
             dh = dh + d_states[t, :, i * m : (i + 1) * m]
             d_new = dh * (1 - z) * (1 - new**2)
-            d_gates = np.concatenate([dh * (h - new) * z * (1 - z), d_new * own * r * (1 - r)], axis=1)
-            given = np.concatenate([d_gates, d_new], axis=1)
-            through = np.concatenate([d_gates, d_new * r], axis=1)
-            W += x[t].T @ given
-            U += h.T @ through
-            c += given.sum(axis=0)
-            d_x[t] += given @ net[f"W{way}"].T
-            dh = dh * z + through @ net[f"U{way}"].T
-        out |= {f"W{way}": W, f"U{way}": U, f"c{way}": c}
+            given[t, :, :m] = dh * (h - new) * z * (1 - z)
+            given[t, :, m : 2 * m] = d_new * own * r * (1 - r)
+            given[t, :, 2 * m :] = d_new
+            through[t] = given[t]
+            through[t, :, 2 * m :] *= r
+            before[t] = h
+            dh = dh * z + through[t] @ back_way
+        given, through = given.reshape(-1, 3 * m), through.reshape(-1, 3 * m)
+        out |= {f"W{way}": steps.T @ given, f"U{way}": before.reshape(-1, m).T @ through, f"c{way}": given.sum(axis=0)}
+        d_x += (given @ net[f"W{way}"].T).reshape(x.shape)
     return out, d_x.transpose(1, 0, 2)
 
 
@@ -99,7 +101,8 @@ class Adam:
     def step(self, slopes: dict[str, np.ndarray]) -> None:
         self.n += 1
         for k, g in slopes.items():
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.001 * (g * g - self.square[k])
+            g = g.astype(np.float32)
+            self.mean[k] += np.float32(0.1) * (g - self.mean[k])
+            self.square[k] += np.float32(0.001) * (g * g - self.square[k])
             scale = np.sqrt(self.square[k] / (1 - 0.999**self.n)) + 1e-8
             self.net[k] -= (self.rate * self.mean[k] / (1 - 0.9**self.n) / scale).astype(np.float32)
