@@ -37,9 +37,11 @@ def level_starts(values: np.ndarray, least: int = LEAST_DAYS, strictness: float
     the logarithm of the number of values.
     """
     n = len(values)
+    if n < 2 * least:
+        return [0]
     ranks = pd.Series(values).rank().to_numpy() - (n + 1) / 2
-    variance = ranks @ ranks / max(n - 1, 1)
-    if n < 2 * least or variance == 0:
+    variance = ranks @ ranks / (n - 1)
+    if variance == 0:
         return [0]
     sums, price = np.append(0, np.cumsum(ranks)), strictness * math.log(n)
     cost, begin = np.full(n + 1, np.inf), np.zeros(n + 1, int)
@@ -57,12 +59,12 @@ def level_starts(values: np.ndarray, least: int = LEAST_DAYS, strictness: float
 
 def _levels(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("data", ignore_index=True)
-    starts = level_starts(days["spend"].to_numpy())
+    spend, date = days["spend"].to_numpy(), days["data"].to_numpy()
+    starts = level_starts(spend)
     rows, previous = [], None
     for start, end in zip(starts, [*starts[1:], len(days)]):
-        part = days[start:end]
-        level = float(part["spend"].median())
-        rows.append((*part.iloc[0][["plataforma", "campanha", "data"]], part["data"].iloc[-1], len(part), level, previous))
+        level = float(np.median(spend[start:end]))
+        rows.append((days["plataforma"][0], days["campanha"][0], date[start], date[end - 1], end - start, level, previous))
         previous = level
     return pd.DataFrame(rows, columns=[field.split()[0] for field in LEVELS.split(", ")])
 
