@@ -1,17 +1,18 @@
 """SentencePiece encoding and decoding by a lattice of pieces over distinct words.
 
 Pieces never reach across a space, so a text is a sequence of words that can be solved
-apart. Within a task, the distinct words of a chunk of texts are joined to the piece table by
-the hashes of their substrings, and each word's path through these edges is chosen by the
-rule of the model: by the best total score (Viterbi, a fold over the places of the
-word), or, for a model of merges, by merging the best pair of neighbours first. Either gives the
-ids that the model's own tokenizer gives. Characters without a piece fall back to byte pieces.
+apart. The distinct words of all texts are counted, and the most frequent ones, at most FREQUENT_WORDS,
+are solved as tables (see `lattice`). Their ids go to every task, which looks up the words of its texts.
+A task solves the words that it does not find there, rare or very long ones, by the same rule in
+numpy. Either way the ids are those that the model's own tokenizer gives. Characters
+without a piece fall back to byte pieces.
 
-The texts never move between machines: only the piece table, of fixed size, does.
+The texts never move between machines: only the piece table and the frequent words do.
 """
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adfacts.llm.lattice import frequent_words, solved
 from adfacts.llm.tables import map_batches, read_table
 from adfacts.llm.words import KnownWords, hashes_between, prefix_sums, row_chunks, span_hashes
 
@@ -30,7 +32,40 @@ MARK = "▁"
 CHUNK = 1 << 19
 SPACE, FEED = 0x20, 0x0A
 UNKNOWN_COST = 10
+FREQUENT_WORDS = 1 << 17
 KNOWN_WORDS = 1 << 19
+LONGEST = 64
+
+
+def marked(texts: pa.Array) -> pa.Array:
+    """Texts as the pieces spell them: a space before the first word of each, and spaces for their marks."""
+    texts = pc.replace_substring(texts.cast(pa.large_string()), MARK, " ")
+    none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    return pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words of a chunk of rows start. A word takes the spaces before it along; a line feed stands alone."""
+    cut = np.zeros(len(data), bool)
+    cut[1:] = ((data[1:] == SPACE) & (data[:-1] != SPACE)) | (data[1:] == FEED) | (data[:-1] == FEED)
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
+
+def counted_words(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    """(word, times) for the distinct words of each chunk of texts, but for those of over LONGEST bytes."""
+    for _, data, offsets in row_chunks(marked(texts)):
+        starts = word_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        short = ends - starts <= LONGEST
+        starts, ends = starts[short], ends[short]
+        _, first, times = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_counts=True)
+        size = ends[first] - starts[first]
+        goal = np.cumsum(size)
+        spelled = data[np.repeat(starts[first] - goal + size, size) + np.arange(size.sum())]
+        places = np.append(0, goal).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(first), pa.py_buffer(places), pa.py_buffer(spelled))
+        yield pa.RecordBatch.from_arrays([words, pa.array(times, pa.int64())], ["word", "times"])
 
 
 class Pieces:
@@ -70,6 +105,37 @@ class Pieces:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
 
+    def table(self) -> pa.Table:
+        """(piece, id, score) of every piece that stands for text, with spaces as such."""
+        names = [self.bytes_of[i].decode() for i in self.ids]
+        return pa.table({"piece": names, "id": self.ids, "score": self.scores})
+
+    def solved(self, words: DataFrame) -> DataFrame:
+        """(word, ids) for a table of distinct words as texts hold them, with the spaces before them."""
+        table = words.sparkSession.createDataFrame(self.table())
+        return solved(words, table, self.byte_ids, self.unknown, self.merges)
+
+    def knowing(self, texts: DataFrame) -> Pieces:
+        """These pieces with the ids of the frequent words of `text` at hand."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from counted_words(batch.column(0))
+
+        counted = map_batches(texts.select("text"), count, "word string, times long")
+        found = self.solved(frequent_words(counted, FREQUENT_WORDS)).toArrow().combine_chunks()
+        known = copy.copy(self)
+        known.known = KnownWords(KNOWN_WORDS)
+        if len(found):
+            (_, spelled, places), = row_chunks(found["word"], found.nbytes)
+            ids = found["ids"].combine_chunks()
+            sizes = pc.list_value_length(ids).to_numpy()
+            keys = span_hashes(spelled, places[:-1], places[1:], fold=False)
+            order = np.argsort(keys)
+            begins = np.cumsum(sizes) - sizes
+            known.known.table = keys[order], begins[order], sizes[order].astype(np.int64), ids.flatten().to_numpy().astype(np.uint32)
+        return known
+
     def edges(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """(start, end, id, score) of every piece within the words, and of each character without a piece (id -1)."""
         owner_end = np.repeat(ends, ends - starts)
@@ -204,18 +270,12 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; a null text gives null, an empty one an empty list."""
-        texts = pc.replace_substring(texts.cast(pa.large_string()), MARK, " ")
-        none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-        marked = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
         flat, sizes = [], []
-        for _, data, offsets in row_chunks(marked, CHUNK):
+        for _, data, offsets in row_chunks(marked(texts), CHUNK):
             if not len(data):
                 sizes.append(np.zeros(len(offsets) - 1, np.int64))
                 continue
-            cut = np.zeros(len(data), bool)
-            cut[1:] = ((data[1:] == SPACE) & (data[:-1] != SPACE)) | (data[1:] == FEED) | (data[:-1] == FEED)
-            cut[offsets[:-1][np.diff(offsets) > 0]] = True
-            starts = np.flatnonzero(cut)
+            starts = word_starts(data, offsets)
             ends = np.append(starts[1:], len(data))
             keys, first, word = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
             begin, count, ids = self.known.ids(keys, lambda new: self._encode(data, starts[first[new]], ends[first[new]]))
@@ -263,8 +323,12 @@ def _mapped(df: DataFrame, source: str, target: T.StructField, pieces: Pieces, m
 
 
 def encoded(documents: DataFrame, pieces: Pieces) -> DataFrame:
-    """`documents` with pieces, the ids of `text`; a column of that name is replaced."""
-    return _mapped(documents, "text", T.StructField("pieces", T.ArrayType(T.IntegerType())), pieces, "encode")
+    """`documents` with pieces, the ids of `text`; a column of that name is replaced.
+
+    A null text gives null and an empty one no ids; repeated rows are encoded alike. Reads the texts twice.
+    """
+    known = pieces.knowing(documents)
+    return _mapped(documents, "text", T.StructField("pieces", T.ArrayType(T.IntegerType())), known, "encode")
 
 
 def decoded(documents: DataFrame, pieces: Pieces) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
+from adfacts.llm.lattice import frequent_words
 from adfacts.llm.pieces import MODEL, decoded, encoded, load
 
 TEXTS = ["Hello  world\nfoo", "", " ", "  a ", "tabs\tand 漢字 €", "\n\n", "x" * 5000, "word " * 3000, "Straße naïve café", "😀 a😀b"]
@@ -66,6 +67,36 @@ def test_paths_score_as_high_as_the_librarys(sf001):
     assert [total(x) for x in found] == [total(library.nbest_encode_as_ids(w, 2)[0]) for w in words]
 
 
+def test_tables_of_words_give_the_tokenizers_ids(spark, pieces, sf001):
+    texts = pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()
+    words = sorted({" " + word for text in texts if text for word in text.split()})[:3000]
+    words += [" " + w for w in ("aaaaaaa", "漢字", "😀a😀b", "\x01", "Straße", "xyzzy" * 12)] + ["  ", "   a", "\n", "after"]
+    frame = spark.createDataFrame([(w,) for w in words], "word string")
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    found = {r.word: r.ids for r in pieces.solved(frame).collect()}
+    assert len(found) == len(words)
+    assert {w: found[w] for w in words if w[0] == " "} == {w: library.encode(w[1:]) for w in words if w[0] == " "}
+    assert found["\n"] == [pieces.byte_ids[10]] and library.encode("\nafter")[-len(found["after"]):] == found["after"]
+
+
+def test_tables_of_words_take_the_best_path(spark, sf001):
+    texts = pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()
+    words = sorted({" " + word for text in texts if text for word in text.split()})[:2000]
+    library, pieces = as_unigram(), load()
+    pieces.merges = False
+    found = pieces.solved(spark.createDataFrame([(w,) for w in words], "word string")).collect()
+    total = lambda ids: sum(library.get_score(i) for i in ids)
+    assert len(found) == len(words)
+    assert all(total(r.ids) == total(library.nbest_encode_as_ids(r.word[1:], 2)[0]) for r in found)
+
+
+def test_most_frequent_words_in_whole_classes(spark):
+    rows = [("a", 5), ("a", 4), ("b", 8), ("c", 3), ("d", 2), ("e", 1)]
+    counted = spark.createDataFrame(rows, "word string, times long")
+    kept = lambda most: {r.word for r in frequent_words(counted, most).collect()}
+    assert [kept(1), kept(2), kept(3), kept(4), kept(9)] == [set(), {"a", "b"}, {"a", "b"}, {"a", "b", "c", "d"}, set("abcde")]
+
+
 def test_round_trip_and_odd_rows(spark, pieces):
     rows = [(i, t, "x") for i, t in enumerate([*TEXTS, None, TEXTS[0]])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, pieces string")
