@@ -8,9 +8,10 @@ apply it to distinct names or to one row per campaign and day, never to every fa
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
@@ -32,3 +33,17 @@ def _normalize_batch(names: pd.Series) -> pd.Series:
 def normalize_name(col: Column) -> Column:
     """Column form of `normalize_name_text`."""
     return _normalize_batch(col)
+
+
+def with_normalized_name(rows: DataFrame, column: str) -> DataFrame:
+    """`rows` with one name column normalized.
+
+    Spark moves `normalize_name` below a distinct when another follows, and so runs it on every fact
+    row. It leaves this step where it is.
+    """
+
+    def normalized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(**{column: batch[column].map(normalize_name_text, na_action="ignore")})
+
+    return rows.mapInPandas(normalized, rows.schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfacts.functions.text import normalize_name
+from adfacts.functions.text import normalize_name, with_normalized_name
 from adfacts.operators.conform import role_expr
 from adfacts.plans.records import latest_rows
 from adfacts.plans.sqltext import date_sql, long_sql
@@ -21,6 +21,14 @@ from adfacts.sources.platforms import GOOGLE, MICROSOFT
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 # Two campaigns belong together from this share of words on, in hundredths.
 SIMILAR = 75
+# Names are matched by their parts if at most this many words can be missing: up to 11 words, with up to 67 parts.
+FEW = 2
+# The sorted words of a name, and what is left without any one or two of them, if so many can be missing.
+PARTS = """
+concat(
+  array(words),
+  if(missing >= 1, transform(words, x -> array_remove(words, x)), array()),
+  if(missing >= 2, flatten(transform(words, x -> transform(filter(words, y -> y > x), y -> array_remove(array_remove(words, x), y)))), array()))"""
 
 
 def words(normalized: Column) -> Column:
@@ -61,31 +69,65 @@ def ad_word_performance(spark: SparkSession, base: str) -> DataFrame:
     return word_performance(Reports.read(spark, base))
 
 
-def matching_campaigns(published: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """The most similar campaign on each other platform, for campaigns that have one.
+def _likeness(shared: Column, n: Column, m: Column, campaign: Column) -> Column:
+    """Sorts the most similar campaign first, then by name."""
+    return F.struct((-shared / F.greatest(n, m)).alias("unlike"), campaign.alias("campanha"))
+
+
+def _alike_by_parts(sets: DataFrame, similar: int) -> DataFrame:
+    """The best match of each set of words on each platform, where at most `FEW` words of either set can be missing.
 
-    Similarity is the number of shared words over the number of words of the longer name.
-    Two names that are similar enough must share one of their rarest words: of n words, at most
-    n - ceil(n * similar / 100) can be missing on the other side, so that many and one
-    more are enough to meet. Only names that meet on such a word are compared, and none is missed.
+    Two sets share `shared` words or more if both contain the same part of that size. So each
+    set is looked up by its parts, and a part needs only its least campaign name for each platform and
+    set size. No pairs are formed, and the work grows with the number of names.
     """
-    distinct = published.where("campanha is not null").select("plataforma", "campanha").distinct()
-    names = distinct.select("plataforma", normalize_name(F.col("campanha")).alias("campanha")).distinct()
-    names = names.withColumn("words", words(F.col("campanha"))).where(F.size("words") > 0)
-    apart = names.select("plataforma", "campanha", F.size("words").alias("n"), F.explode("words").alias("word"))
+    apart = sets.where(F.col("n") * (100 - similar) < 100 * (FEW + 1)).withColumn("missing", F.floor(F.col("n") * (100 - similar) / 100))
+    apart = apart.select("*", F.explode(F.expr(PARTS)).alias("part")).withColumn("shared", F.size("part"))
+    apart = apart.withColumn("part", F.array_join("part", " "))
+    least = apart.groupBy("part", F.col("plataforma").alias("match_plataforma"), F.col("n").alias("m")).agg(F.min("campanha").alias("match_campanha"))
+    enough = 100 * F.col("shared") >= similar * F.greatest("n", "m")
+    found = apart.join(least, "part").where(enough & (F.col("plataforma") != F.col("match_plataforma")))
+    best = F.min(_likeness(F.col("shared"), F.col("n"), F.col("m"), F.col("match_campanha")))
+    return found.groupBy("plataforma", "words", "match_plataforma").agg(best.alias("best"))
+
+
+def _alike_by_comparing(sets: DataFrame, similar: int) -> DataFrame:
+    """The best match of each set of words on each platform, where more than `FEW` words can be missing.
+
+    Such long sets have too many parts. Two that are similar enough must share one of their rarest words: of n words,
+    at most n - ceil(n * similar / 100) can be missing on the other side, so that many and one
+    more are enough to meet. Only sets that meet on such a word are compared, and none is missed.
+    """
+    many = 100 * (FEW + 1)
+    sets = sets.where(F.floor(100 * F.col("n") / similar) * (100 - similar) >= many)  # long, or like a long one
+    apart = sets.select("plataforma", "words", "campanha", "n", F.explode("words").alias("word"))
     uses = apart.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    rarest = Window.partitionBy("plataforma", "campanha").orderBy("uses", "word")
+    rarest = Window.partitionBy("plataforma", "words").orderBy("uses", "word")
     missing = F.col("n") - F.ceil(F.col("n") * F.lit(similar) / 100)
     keys = apart.join(uses, "word").withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= missing + 1)
-    keys = keys.join(names, ["plataforma", "campanha"]).select("word", "n", F.struct("plataforma", "campanha", "words").alias("one"))
+    keys = keys.select("word", "n", F.struct("plataforma", "campanha", "words").alias("one"))
     other = keys.select("word", F.col("n").alias("m"), F.col("one").alias("other"))
-    close = (100 * F.least("n", "m") >= similar * F.greatest("n", "m")) & (F.col("one.plataforma") != F.col("other.plataforma"))
-    shared = F.size(F.array_intersect("one.words", "other.words"))
-    pairs = keys.join(other, "word").where(close).withColumn("shared", shared)
+    close = (100 * F.least("n", "m") >= similar * F.greatest("n", "m")) & (F.greatest("n", "m") * (100 - similar) >= many)
+    pairs = keys.join(other, "word").where(close & (F.col("one.plataforma") != F.col("other.plataforma")))
+    pairs = pairs.withColumn("shared", F.size(F.array_intersect("one.words", "other.words")))
     pairs = pairs.where(100 * F.col("shared") >= similar * F.greatest("n", "m"))
-    rank = F.struct((-F.col("shared") / F.greatest("n", "m")).alias("unlike"), F.col("other.campanha").alias("campanha"))
-    best = pairs.groupBy("one.plataforma", "one.campanha", F.col("other.plataforma").alias("match_plataforma")).agg(F.min(rank).alias("best"))
-    return best.select(
+    best = F.min(_likeness(F.col("shared"), F.col("n"), F.col("m"), F.col("other.campanha")))
+    return pairs.groupBy("one.plataforma", "one.words", F.col("other.plataforma").alias("match_plataforma")).agg(best.alias("best"))
+
+
+def matching_campaigns(published: DataFrame, similar: int = SIMILAR) -> DataFrame:
+    """The most similar campaign on each other platform, for campaigns that have one.
+
+    Similarity is the number of shared words over the number of words of the longer name. Names of
+    a platform that have the same words are matched once.
+    """
+    distinct = published.where("campanha is not null").select("plataforma", "campanha").distinct()
+    names = with_normalized_name(distinct, "campanha").distinct()
+    names = names.withColumn("words", F.array_sort(words(F.col("campanha")))).where(F.size("words") > 0)
+    sets = names.groupBy("plataforma", "words").agg(F.min("campanha").alias("campanha")).withColumn("n", F.size("words"))
+    found = _alike_by_parts(sets, similar).unionByName(_alike_by_comparing(sets, similar))
+    best = found.groupBy("plataforma", "words", "match_plataforma").agg(F.min("best").alias("best"))
+    return names.join(best, ["plataforma", "words"]).select(
         "plataforma", "campanha", "match_plataforma", F.col("best.campanha").alias("match_campanha"), (-F.col("best.unlike")).alias("similarity")
     )
 

@@ -38,6 +38,41 @@ def test_matches_equal_comparing_every_pair(spark):
     rng = random.Random(5)
     vocabulary = ["spring", "sale", "brand", "video", "2024", "br", "leads", "é"]
     rows = {(p, " | ".join(rng.sample(vocabulary, rng.randint(1, 8)))) for p in "ABC" for _ in range(60)} | {("A", None), ("B", "--")}
+    assert_matches(spark, rows)
+
+
+def test_matches_of_long_names_equal_comparing_every_pair(spark):
+    rng = random.Random(6)
+    vocabulary = [f"word{i}" for i in range(18)]
+    assert_matches(spark, {(p, " | ".join(rng.sample(vocabulary, rng.randint(7, 17)))) for p in "ABC" for _ in range(60)})
+
+
+def test_names_with_common_words_are_matched_without_pairs(spark):
+    # 2 x 1500 made-up campaigns with the same three words and a number of their own: each is like every one of the other platform
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 'A', 'B') AS plataforma", "concat('brand | video | br ', id) AS campanha")
+    matches = matching_campaigns(rows)
+    assert matches.count() == 3000
+    matches.collect()
+    assert most_rows_of_a_join(matches) < 100_000
+
+
+def most_rows_of_a_join(df) -> int:
+    """The most rows that a join in the executed plan of `df` gave."""
+    most, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        if "Join" in name:
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return most
+
+
+def assert_matches(spark, rows):
     got = {tuple(r) for r in matching_campaigns(spark.createDataFrame(sorted(rows, key=str), "plataforma string, campanha string")).collect()}
     words = {row: set(row[1].split(" | ")) for row in rows if row[1] and row[1] != "--"}
     want = set()
